@@ -169,3 +169,74 @@ def readings_ingest(
     clean = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
     storage.overwrite_table(quarantine, quarantine_path or storage.output_path(spark, "readings_quarantine"))
     return storage.overwrite_table(clean, clean_path or storage.output_path(spark, "readings_clean"), AIR_READINGS)
+
+
+# --- reference SQL (DuckDB dialect) over the input tables as views -------------
+
+_LATEST_TH = """
+latest AS (
+  SELECT location, city, country, pollutant, value, unit, "timestamp", latitude, longitude,
+         source_name, averaged_over_in_hours
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY location, pollutant
+      ORDER BY "timestamp" DESC NULLS LAST, value DESC NULLS LAST, location, city NULLS LAST,
+               country NULLS LAST, pollutant, unit NULLS LAST, latitude NULLS LAST,
+               longitude NULLS LAST, source_name NULLS LAST, averaged_over_in_hours NULLS LAST) AS rn
+    FROM air_readings
+    WHERE country = 'TH' AND latitude IS NOT NULL AND longitude IS NOT NULL) ranked
+  WHERE rn = 1)"""
+
+# NaN is tested after a text round trip: DuckDB misreads some stored NaN bit
+# patterns in Parquet as ordinary numbers.
+_BAND_CASE = """CASE WHEN {v} IS NULL OR isnan({v}::VARCHAR::DOUBLE) THEN '{u}'
+  WHEN {v} <= 12.0 THEN '{a}' WHEN {v} <= 35.4 THEN '{b}' WHEN {v} <= 55.4 THEN '{c}'
+  WHEN {v} <= 150.4 THEN '{d}' WHEN {v} <= 250.4 THEN '{e}' WHEN {v} <= 'inf'::DOUBLE THEN '{f}'
+  ELSE '{u}' END"""
+_COLOR_CASE = _BAND_CASE.format(v="{v}", u="gray", a="green", b="yellow", c="orange", d="red", e="purple", f="darkred")
+_LABEL_CASE = _BAND_CASE.format(
+    v="{v}", u="Unknown", a="Good", b="Moderate", c="Unhealthy (sensitive groups)", d="Unhealthy",
+    e="Very Unhealthy", f="Hazardous",
+)
+
+LATEST_READINGS_SQL = f"WITH {_LATEST_TH} SELECT * FROM latest"
+
+STATION_STATUS_SQL = f"""WITH {_LATEST_TH},
+groups AS (
+  SELECT location, city, latitude, longitude,
+         max(CASE WHEN pollutant = 'pm25' THEN value END) AS pm25,
+         bool_or(pollutant = 'pm25') AS has_pm25
+  FROM latest WHERE city IS NOT NULL GROUP BY location, city, latitude, longitude)
+SELECT location, city, latitude, longitude, pm25, has_pm25,
+  CASE WHEN has_pm25 THEN {_COLOR_CASE.format(v="pm25")} ELSE 'gray' END AS color,
+  CASE WHEN has_pm25 THEN {_LABEL_CASE.format(v="pm25")} ELSE 'No PM2.5 data' END AS label
+FROM groups"""
+
+DISTINCT_STATIONS_SQL = f"""WITH {_LATEST_TH}
+SELECT count(DISTINCT location)::BIGINT AS n_stations, count(*)::BIGINT AS n_latest FROM latest"""
+
+PM25_READING_BANDS_SQL = f"""SELECT location, country, "timestamp", value,
+  {_COLOR_CASE.format(v="value")} AS color, {_LABEL_CASE.format(v="value")} AS label,
+  CASE WHEN value IS NULL OR isnan(value::VARCHAR::DOUBLE) THEN 0 WHEN value <= 12.0 THEN 1 WHEN value <= 35.4 THEN 2
+       WHEN value <= 55.4 THEN 3 WHEN value <= 150.4 THEN 4 WHEN value <= 250.4 THEN 5
+       WHEN value <= 'inf'::DOUBLE THEN 6 ELSE 0 END AS band_rank
+FROM air_readings WHERE pollutant = 'pm25'"""
+
+LATEST_POLLUTANTS_WIDE_SQL = f"""WITH {_LATEST_TH}
+SELECT location, city, latitude, longitude,
+  max(CASE WHEN pollutant = 'pm25' THEN value END) AS pm25, max(CASE WHEN pollutant = 'pm10' THEN value END) AS pm10,
+  max(CASE WHEN pollutant = 'o3' THEN value END) AS o3, max(CASE WHEN pollutant = 'no2' THEN value END) AS no2,
+  max(CASE WHEN pollutant = 'so2' THEN value END) AS so2, max(CASE WHEN pollutant = 'co' THEN value END) AS co,
+  max(CASE WHEN pollutant = 'bc' THEN value END) AS bc, count(*)::BIGINT AS n_pollutants
+FROM latest WHERE city IS NOT NULL GROUP BY location, city, latitude, longitude"""
+
+STATIONS_PER_BAND_SQL = f"""WITH status AS ({STATION_STATUS_SQL}),
+bands(rank, label, color) AS (VALUES (1, 'Good', 'green'), (2, 'Moderate', 'yellow'),
+  (3, 'Unhealthy (sensitive groups)', 'orange'), (4, 'Unhealthy', 'red'), (5, 'Very Unhealthy', 'purple'),
+  (6, 'Hazardous', 'darkred'), (7, 'Unknown', 'gray'), (8, 'No PM2.5 data', 'gray'))
+SELECT b.rank, b.label, b.color, count(s.label)::BIGINT AS n_stations
+FROM bands b LEFT JOIN status s ON s.label = b.label GROUP BY b.rank, b.label, b.color"""
+
+READINGS_INGEST_SQL = """SELECT DISTINCT * FROM air_readings
+WHERE location IS NOT NULL AND pollutant IS NOT NULL AND "timestamp" IS NOT NULL
+  AND value IS NOT NULL AND NOT isnan(value::VARCHAR::DOUBLE)"""

@@ -203,3 +203,31 @@ def label_points_per_tile(
     )
     sample = L.stratified_sample(candidates, n, salt, group_keys=("tile_id", "class_id"))
     return L.label_points(sample, land_classes(spark, data_dir), extra_keys=("tile_id",))
+
+
+# --- reference SQL (DuckDB dialect) over the input tables as views -------------
+
+
+def _tag_sql(key: str) -> str:
+    return f"(SELECT u.value FROM unnest(all_tags) AS t(u) WHERE u.key = '{key}' LIMIT 1)"
+
+
+TAG_PIVOT_SQL = f"""SELECT coalesce(osm_id, osm_way_id) AS feature_id, feature_type,
+  {_tag_sql("natural")} AS natural_tag, {_tag_sql("waterway")} AS waterway_tag,
+  {_tag_sql("landuse")} AS landuse_tag, {_tag_sql("building")} AS building_tag,
+  len(all_tags)::INTEGER AS n_tags
+FROM map_features"""
+
+FEATURE_CLASSES_SQL = f"""WITH f AS (
+  SELECT DISTINCT * FROM map_features WHERE feature_type = 'multipolygons'),
+tagged AS (
+  SELECT coalesce(osm_id, osm_way_id) AS feature_id, {_tag_sql("natural")} AS n,
+         {_tag_sql("waterway")} AS w, {_tag_sql("landuse")} AS l, {_tag_sql("building")} AS b FROM f),
+classified AS (
+  SELECT feature_id, CASE
+    WHEN n = 'water' OR w IS NOT NULL OR l = 'reservoir' THEN 1
+    WHEN b IS NOT NULL OR l IN ('residential', 'commercial', 'industrial') THEN 2
+    WHEN l IN ('farmland', 'meadow', 'orchard', 'vineyard') THEN 3
+    WHEN l = 'forest' OR n = 'wood' THEN 4 END AS class_id FROM tagged)
+SELECT c.class_id, k.class_name, count(*)::BIGINT AS n_features, count(DISTINCT c.feature_id)::BIGINT AS n_distinct_ids
+FROM classified c LEFT JOIN land_classes k ON k.class_id = c.class_id GROUP BY c.class_id, k.class_name"""

@@ -184,3 +184,9 @@ def class_patches(spark: SparkSession, data_dir: str, version: str = C.MODEL_VER
     cells = _classified(spark, data_dir, version).where(F.col("class_id").isNotNull()).select("px", "py", "class_id")
     return connected_components(cells)
 
+
+
+# --- reference SQL (DuckDB dialect) over the input tables as views -------------
+
+LAND_USE_LEGEND_SQL = """SELECT row_number() OVER (ORDER BY class_id)::INTEGER AS rank, class_id, color,
+  label_th || ' (' || class_name || ')' AS text FROM land_classes"""

@@ -279,3 +279,9 @@ def sampling_loss_report(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAUL
         df.unpersist()
     return result
 
+
+
+# --- reference SQL (DuckDB dialect) over the input tables as views -------------
+
+FOREST_LOAD_SQL = """SELECT tree_index, (row_number() OVER (ORDER BY tree_index) - 1)::INTEGER AS position, tree_string
+FROM (SELECT DISTINCT * FROM rf_model_trees WHERE model_version = 'rf_v1')"""

@@ -254,3 +254,48 @@ def scene_inventory(
         F.avg("cloudy_pixel_percentage").alias("mean_cloud"),
         F.max("cloudy_pixel_percentage").alias("max_cloud_seen"),
     )
+
+
+# --- reference SQL (DuckDB dialect) over the input tables as views -------------
+
+SCENES_IN_WINDOW_SQL = """SELECT * FROM scenes
+WHERE west <= 100.65 AND east >= 100.45 AND south <= 14.45 AND north >= 14.25
+  AND acquired >= DATE '2023-01-01' AND acquired < DATE '2023-12-31' AND cloudy_pixel_percentage < 20"""
+
+CLEAR_PIXELS_SQL = """SELECT DISTINCT * FROM pixels WHERE QA60 IS NOT NULL AND (QA60 & 3072) = 0"""
+
+_AOI_OBS = f"""obs AS (
+  SELECT DISTINCT p.*, s.acquired, s.pixel_deg AS d
+  FROM pixels p JOIN ({SCENES_IN_WINDOW_SQL}) s USING (scene_id)
+  WHERE 97 + (p.px + 0.5) * s.pixel_deg BETWEEN 100.45 AND 100.65
+    AND 21 - (p.py + 0.5) * s.pixel_deg BETWEEN 14.25 AND 14.45)"""
+
+MEDIAN_COMPOSITE_SQL = f"""WITH {_AOI_OBS}
+SELECT px, py, 97 + (px + 0.5) * max(d) AS lon, 21 - (py + 0.5) * max(d) AS lat, count(*)::BIGINT AS n_obs,
+  median(B2::DOUBLE) AS B2, median(B3::DOUBLE) AS B3, median(B4::DOUBLE) AS B4,
+  median(B8::DOUBLE) AS B8, median(B11::DOUBLE) AS B11, median(B12::DOUBLE) AS B12
+FROM obs WHERE QA60 IS NOT NULL AND (QA60 & 3072) = 0 GROUP BY px, py"""
+
+CLEAR_OBSERVATION_COUNTS_SQL = f"""WITH {_AOI_OBS}
+SELECT px, py, count(*)::BIGINT AS n_rows,
+  count(*) FILTER (WHERE QA60 IS NOT NULL AND (QA60 & 3072) = 0)::BIGINT AS n_clear,
+  count(*) FILTER (WHERE QA60 IS NOT NULL AND (QA60 & 3072) = 0 AND B2 IS NOT NULL AND B3 IS NOT NULL
+    AND B4 IS NOT NULL AND B8 IS NOT NULL AND B11 IS NOT NULL AND B12 IS NOT NULL)::BIGINT AS n_complete
+FROM obs GROUP BY px, py"""
+
+SCENE_CLOUD_CHECK_SQL = """WITH px AS (SELECT DISTINCT * FROM pixels),
+per AS (SELECT scene_id, count(*) AS n, count(*) FILTER (WHERE QA60 IS NULL OR (QA60 & 3072) <> 0) AS m
+        FROM px GROUP BY scene_id)
+SELECT s.scene_id, s.acquired, coalesce(per.n, 0)::BIGINT AS n_pixels, coalesce(per.m, 0)::BIGINT AS n_masked,
+  CASE WHEN per.n > 0 THEN 100.0 * per.m / per.n END AS masked_pct, s.cloudy_pixel_percentage AS reported,
+  CASE WHEN per.n > 0 THEN 100.0 * per.m / per.n END - s.cloudy_pixel_percentage AS diff
+FROM scenes s LEFT JOIN per USING (scene_id)"""
+
+SCENE_INVENTORY_SQL = """SELECT tile_id, date_trunc('month', acquired)::DATE AS month, count(*)::BIGINT AS n_scenes,
+  count(*) FILTER (WHERE acquired >= DATE '2023-01-01' AND acquired < DATE '2023-12-31'
+                     AND cloudy_pixel_percentage < 20)::BIGINT AS n_usable,
+  avg(cloudy_pixel_percentage) AS mean_cloud, max(cloudy_pixel_percentage) AS max_cloud_seen
+FROM scenes GROUP BY tile_id, date_trunc('month', acquired)"""
+
+PIXELS_INGEST_SQL = """SELECT DISTINCT p.scene_id, s.acquired, p.px, p.py, p.B2, p.B3, p.B4, p.B8, p.B11, p.B12, p.QA60
+FROM pixels p JOIN scenes s USING (scene_id)"""
