@@ -208,6 +208,12 @@ def _point_in_part(part: Column, px: Column, py: Column) -> Column:
     return F.pmod(crossings, F.lit(2)) == 1
 
 
+def bbox_within(bb: dict[str, Column], box: Box | dict[str, Column]) -> Column:
+    """Bounding box of a geometry lies inside the box: the geometry meets it."""
+    w, s, e, n = _box_cols(box)
+    return (bb["min_lon"] >= w) & (bb["max_lon"] <= e) & (bb["min_lat"] >= s) & (bb["max_lat"] <= n)
+
+
 def polygon_meets_box(parts: Column, box: Box | dict[str, Column]) -> Column:
     """Exact planar test that a (multi)polygon, holes respected, meets a closed
     box: some ring edge touches the box, or the box lies inside a part (then

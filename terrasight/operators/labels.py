@@ -71,7 +71,11 @@ def aoi_candidates(features: DataFrame, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
     parsed geometry (kept in `_parts` for the centroid step)."""
     source_cols = features.columns
     polys = polygon_features(features)
-    hits = polys.where(G.bbox_overlaps(_bb_cols(), aoi)).where(G.polygon_meets_box(F.col("_parts"), aoi))
+    # Bounding boxes prune first; a box wholly inside the AOI needs no exact
+    # test, so the interpreted edge test runs only on polygons crossing its edge.
+    hits = polys.where(G.bbox_overlaps(_bb_cols(), aoi)).where(
+        G.bbox_within(_bb_cols(), aoi) | G.polygon_meets_box(F.col("_parts"), aoi)
+    )
     # Identical repeated rows count once; de-duplicate only the (few) hits.
     tagged = with_tags(hits.dropDuplicates(source_cols))
     return tagged.select(

@@ -195,7 +195,10 @@ def label_points_per_tile(
     hits = (
         pairs.where((F.col("_gx") == ref_x) & (F.col("_gy") == ref_y))
         .where(G.bbox_overlaps({k: F.col(f"_{k}") for k in ("min_lon", "min_lat", "max_lon", "max_lat")}, box))
-        .where(G.polygon_meets_box(F.col("_parts"), box))
+        .where(
+            G.bbox_within({k: F.col(f"_{k}") for k in ("min_lon", "min_lat", "max_lon", "max_lat")}, box)
+            | G.polygon_meets_box(F.col("_parts"), box)
+        )
         .dropDuplicates(["tile_id", *source_cols])
     )
     candidates = L.with_tags(hits).select(

@@ -213,6 +213,13 @@ def replace_version(spark: SparkSession, new_trees: DataFrame, store_path: str,
     return table, n
 
 
+def seed_tree_store(spark: SparkSession, trees: DataFrame, path: str) -> None:
+    """Start a writable tree table at `path` as a copy of the given trees
+    (once; an existing table is left as it is)."""
+    if not storage.path_exists(spark, path):
+        trees.dropDuplicates(["model_version", "tree_index"]).write.partitionBy("model_version").parquet(path)
+
+
 def forest_version_replace(
     spark: SparkSession, data_dir: str, source_version: str = "rf_v2_trial", target_version: str = "rf_v0",
     store_path: str | None = None,
@@ -221,9 +228,7 @@ def forest_version_replace(
     table seeded from the given trees, keeping every other version."""
     path = store_path or storage.output_path(spark, "tree_store")
     trees = rf_model_trees(spark, data_dir)
-    # The store starts as a copy of the given tree table (written once).
-    if not storage.path_exists(spark, path):
-        trees.write.partitionBy("model_version").parquet(path)
+    seed_tree_store(spark, trees, path)
     source = trees.where(F.col("model_version") == F.lit(source_version)).dropDuplicates(["model_version", "tree_index"])
     table, n = replace_version(spark, source.select("tree_index", "tree_string"), path, target_version)
     return table.select("model_version", "tree_index", "tree_string", F.lit(n).cast("long").alias("n_written"))
@@ -239,9 +244,9 @@ def train_and_evaluate(
     counts = split.agg(F.count_if(F.col("split") == "train").alias("tr"), F.count_if(F.col("split") == "test").alias("te")).first()
     log.info("train_and_evaluate: %s train rows, %s test rows", counts["tr"], counts["te"])
     trees = RF.export_trees(spark, model, _model_path(spark, version)).persist()
-    table, _ = replace_version(
-        spark, trees.select("tree_index", "tree_string"), store_path or storage.output_path(spark, "rf_model_trees"), version
-    )
+    store = store_path or storage.output_path(spark, "rf_model_trees")
+    seed_tree_store(spark, rf_model_trees(spark, data_dir), store)
+    replace_version(spark, trees.select("tree_index", "tree_string"), store, version)
     score = RF.scorer(RF.pack_forest([r["tree_string"] for r in trees.orderBy("tree_index").collect()]))
     scored = RF.classify(split, score, out="classification")
     matrix = confusion_from(scored.where(F.col("split") == "test"), land_classes(spark, data_dir))
