@@ -40,6 +40,8 @@ NODE_SCHEMA = T.ArrayType(
     )
 )
 
+TRAIN_PARTITIONS = 8
+
 VOTE_TYPE = T.StructType([T.StructField("classification", T.IntegerType()), T.StructField("votes", T.IntegerType())])
 
 
@@ -179,14 +181,16 @@ def classify(df: DataFrame, score, out: str = "class_id", with_votes: bool = Fal
 
 def train_forest(train: DataFrame, num_trees: int = C.NUM_TREES, seed: int = C.SEED, max_depth: int = 20):
     """Fit an MLlib random forest on class_id from the ten features. Rows are
-    ordered by point and class first so the fit does not depend on how the
-    input happened to be partitioned."""
+    hash-partitioned by point and sorted first, so the per-partition bootstrap
+    (seeded by partition index) does not depend on how the input happened to
+    be partitioned."""
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
 
+    ordered = train.repartition(TRAIN_PARTITIONS, "point_id").sortWithinPartitions("point_id", "class_id", *C.FEATURES)
     assembled = (
         VectorAssembler(inputCols=list(C.FEATURES), outputCol="features")
-        .transform(train.repartition(1).sortWithinPartitions("point_id", "class_id"))
+        .transform(ordered)
         .withColumn("label", F.col("class_id").cast("double"))
     )
     rf = RandomForestClassifier(

@@ -26,18 +26,24 @@ from terrasight.config import Box
 from terrasight.operators import air_quality as aq
 from terrasight.operators import raster as R
 from terrasight.sources import storage
-from terrasight.sources.tables import AIR_READINGS, PIXELS, SCENES
+from terrasight.sources.tables import AIR_READINGS, PIXELS, read_table
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The table `name` of `data_dir` as a file stream, oldest file first."""
-    return (
+    """The table `name` of `data_dir` as a file stream, oldest file first.
+
+    A table stored as a folder (`<name>.parquet/part-*`) streams its part
+    files as they arrive; a table stored as a single file streams that file.
+    """
+    path = os.path.join(data_dir, f"{name}.parquet")
+    reader = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .parquet(data_dir)
     )
+    if storage.is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _checkpoint(spark: SparkSession, job: str, *params) -> str:
@@ -122,7 +128,7 @@ def stream_hourly_pm25(spark: SparkSession, data_dir: str, table_path: str | Non
 def _stream_observations(spark: SparkSession, data_dir: str, aoi: Box) -> DataFrame:
     """Pixel rows of the window's scenes inside the AOI, from the pixel stream
     joined to the (static, small) kept-scene table, repeats dropped."""
-    sc = spark.read.schema(SCENES).parquet(os.path.join(data_dir, "scenes.parquet"))
+    sc = read_table(spark, data_dir, "scenes")
     kept = R.scenes_in_window(sc, aoi).select("scene_id", "acquired", "pixel_deg")
     side = R.broadcast_if_small(kept, R.MAX_BROADCAST_SCENES)
     rows = read_stream(spark, data_dir, "pixels", PIXELS).join(side, "scene_id", "inner")
