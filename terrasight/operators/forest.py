@@ -41,6 +41,11 @@ NODE_SCHEMA = T.ArrayType(
 )
 
 TRAIN_PARTITIONS = 8
+# Split candidates per feature. Label sets are small (classes x quota), so
+# every distinct value can be a threshold; trees then grow until their leaves
+# are pure wherever the features separate the classes, which keeps a vote
+# over the saved trees equal to MLlib's own prediction.
+MAX_BINS = 4096
 
 VOTE_TYPE = T.StructType([T.StructField("classification", T.IntegerType()), T.StructField("votes", T.IntegerType())])
 
@@ -179,7 +184,7 @@ def classify(df: DataFrame, score, out: str = "class_id", with_votes: bool = Fal
 # --- training and export (MLlib) ---------------------------------------------
 
 
-def train_forest(train: DataFrame, num_trees: int = C.NUM_TREES, seed: int = C.SEED, max_depth: int = 20):
+def train_forest(train: DataFrame, num_trees: int = C.NUM_TREES, seed: int = C.SEED, max_depth: int = 30):
     """Fit an MLlib random forest on class_id from the ten features. Rows are
     hash-partitioned by point and sorted first, so the per-partition bootstrap
     (seeded by partition index) does not depend on how the input happened to
@@ -194,7 +199,7 @@ def train_forest(train: DataFrame, num_trees: int = C.NUM_TREES, seed: int = C.S
         .withColumn("label", F.col("class_id").cast("double"))
     )
     rf = RandomForestClassifier(
-        numTrees=num_trees, seed=seed, maxDepth=max_depth, maxBins=64, minInstancesPerNode=1,
+        numTrees=num_trees, seed=seed, maxDepth=max_depth, maxBins=MAX_BINS, minInstancesPerNode=1, minInfoGain=0.0,
         featuresCol="features", labelCol="label",
     )
     return rf.fit(assembled)
