@@ -13,7 +13,7 @@ pruning is by bounding box first; the exact test only runs on survivors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrasight.config import Box
@@ -74,6 +74,14 @@ def parse_parts(wkt: Column, kind: Column) -> Column:
     )
 
 
+def materialize(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Add `cols` through a one-row generator. Filters on them then cannot be
+    pushed below the generator, so Catalyst cannot re-evaluate an expensive
+    expression (a parse, a box) inside every predicate that uses it: each is
+    computed once per row."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def all_vertices(parts: Column) -> Column:
     return F.flatten(F.flatten(parts))
 

@@ -55,11 +55,11 @@ def polygon_features(features: DataFrame) -> DataFrame:
     """Rows of feature type 'multipolygons' whose geometry is a well-formed
     POLYGON or MULTIPOLYGON, with parsed parts and bounding box."""
     kind = G.wkt_kind(F.col("geometry"))
-    polys = features.where(F.col("feature_type") == F.lit(C.POLYGON_FEATURE_TYPE)).withColumn("_kind", kind)
+    polys = G.materialize(features.where(F.col("feature_type") == F.lit(C.POLYGON_FEATURE_TYPE)), {"_kind": kind})
     polys = polys.where(F.col("_kind").isin(*G.POLYGON_KINDS))
-    polys = polys.withColumn("_parts", G.parse_parts(F.col("geometry"), F.col("_kind")))
+    polys = G.materialize(polys, {"_parts": G.parse_parts(F.col("geometry"), F.col("_kind"))})
     bb = G.bbox(F.col("_parts"))
-    return polys.select("*", *[v.alias(f"_{k}") for k, v in bb.items()])
+    return G.materialize(polys, {f"_{k}": v for k, v in bb.items()})
 
 
 def _bb_cols() -> dict[str, Column]:
@@ -93,7 +93,11 @@ def stratified_sample(
     """First n classified candidates per group in seeded-hash order (shared
     feature ids ordered by geometry text); adds `rank`. A group with fewer
     candidates keeps all of them."""
-    keyed = candidates.where(F.col("class_id").isNotNull()).withColumn("_key", sample_key(F.col("feature_id"), salt))
+    # The parsed geometry is dropped before the shuffle (the text travels for
+    # the tie-break anyway) and parsed again only for the sampled rows.
+    keyed = (
+        candidates.drop("_parts").where(F.col("class_id").isNotNull()).withColumn("_key", sample_key(F.col("feature_id"), salt))
+    )
     order = [F.col("_key").asc(), F.col("geometry").asc()]
     ranked = top_n_per_group(keyed, list(group_keys), order, n, rank_col="rank")
     return ranked.drop("_key").withColumn("rank", F.col("rank").cast("int"))
@@ -102,6 +106,8 @@ def stratified_sample(
 def label_points(sample: DataFrame, classes: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Sampled candidates placed at the centroid of their whole geometry, with
     class names from the (small, fixed) class scheme."""
+    sample = G.materialize(sample, {"_kind": G.wkt_kind(F.col("geometry"))})
+    sample = G.materialize(sample, {"_parts": G.parse_parts(F.col("geometry"), F.col("_kind"))})
     c = G.centroid(F.col("_parts"))
     points = sample.select(
         *extra_keys,

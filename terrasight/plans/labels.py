@@ -26,14 +26,14 @@ def geometry_ingest(
     box. Text that is not well-formed WKT of a supported kind goes to a
     quarantine table with the raw text; the parsed table is written with its
     bounding-box columns so later spatial filters can prune on them."""
-    raw = map_features(spark, data_dir).withColumn("kind", G.wkt_kind(F.col("geometry")))
+    raw = G.materialize(map_features(spark, data_dir), {"kind": G.wkt_kind(F.col("geometry"))})
     storage.overwrite_table(
         raw.where(F.col("kind").isNull()).select(
             L.feature_id().alias("feature_id"), "feature_type", F.col("geometry").alias("raw_geometry")
         ),
         quarantine_path or storage.output_path(spark, "geometry_quarantine"),
     )
-    parsed = raw.where(F.col("kind").isNotNull()).withColumn("_parts", G.parse_parts(F.col("geometry"), F.col("kind")))
+    parsed = G.materialize(raw.where(F.col("kind").isNotNull()), {"_parts": G.parse_parts(F.col("geometry"), F.col("kind"))})
     cnt = G.counts(F.col("_parts"), F.col("kind"))
     bb = G.bbox(F.col("_parts"))
     table = parsed.select(
