@@ -20,6 +20,10 @@ from terrasight.sources.tables import MODEL_METRICS, RF_MODEL_TREES, land_classe
 
 log = logging.getLogger("terrasight")
 
+# Declared NOT NULL columns of the two model tables.
+TREES_NOT_NULL = ["model_version", "tree_index", "tree_string"]
+METRICS_NOT_NULL = ("model_version", "trained_at")
+
 
 def split_rows(samples: DataFrame, salt: str = C.SPLIT_SALT, fraction: float = C.TRAIN_FRACTION) -> DataFrame:
     """Add u in [0, 1) from md5(point_id || salt) and split = train | test."""
@@ -148,7 +152,9 @@ def evaluate_saved_forest(
         "model_version", F.current_timestamp().alias("trained_at"), "train_count", "test_count",
         "overall_accuracy", "kappa", "confusion_matrix_json", F.lit(None).cast("string").alias("variable_importance_json"),
     )
-    storage.append_table(logged, metrics_path or storage.output_path(spark, "model_metrics"), MODEL_METRICS)
+    storage.append_table(
+        logged, metrics_path or storage.output_path(spark, "model_metrics"), MODEL_METRICS, not_null=METRICS_NOT_NULL
+    )
     result = spark.createDataFrame(record.collect(), record.schema)
     record.unpersist()
     scored.unpersist()
@@ -202,12 +208,12 @@ def replace_version(spark: SparkSession, new_trees: DataFrame, store_path: str,
     """Save `new_trees` (tree_index, tree_string) under `version` in the tree
     table at `store_path`, replacing only that version's rows. A missing
     table counts as empty. Returns the table afterwards and the trees saved."""
-    rows = new_trees.select(
-        F.col("tree_index").cast("long"), F.col("tree_string"), F.lit(version).alias("model_version")
+    rows = storage.require_not_null(
+        new_trees.select(F.col("tree_index").cast("long"), F.col("tree_string"), F.lit(version).alias("model_version")),
+        TREES_NOT_NULL, "rf_model_trees",
     ).persist()
     n = rows.count()
-    if not storage.path_exists(spark, store_path):
-        spark.createDataFrame([], RF_MODEL_TREES).write.partitionBy("model_version").parquet(store_path)
+    storage.ensure_table(spark, store_path, RF_MODEL_TREES, partition_by="model_version")
     table = storage.replace_partition(rows, store_path, "model_version", RF_MODEL_TREES)
     rows.unpersist()
     return table, n
@@ -258,7 +264,9 @@ def train_and_evaluate(
     )
     rows = record.collect()
     result = spark.createDataFrame(rows, MODEL_METRICS)
-    storage.append_table(result, metrics_path or storage.output_path(spark, "model_metrics"), MODEL_METRICS)
+    storage.append_table(
+        result, metrics_path or storage.output_path(spark, "model_metrics"), MODEL_METRICS, not_null=METRICS_NOT_NULL
+    )
     trees.unpersist()
     split.unpersist()
     return result

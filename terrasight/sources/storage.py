@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger("terrasight")
@@ -70,9 +71,11 @@ def overwrite_table(df: DataFrame, path: str, schema: T.StructType | None = None
     return reader.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Append rows to the table at `path` (created when absent) and return it."""
-    df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode("append").parquet(path)
+def append_table(df: DataFrame, path: str, schema: T.StructType, not_null: tuple[str, ...] = ()) -> DataFrame:
+    """Append rows to the table at `path` (created when absent) and return it;
+    `not_null` columns are checked during the write."""
+    typed = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    require_not_null(typed, list(not_null), path.rstrip("/").rsplit("/", 1)[-1]).write.mode("append").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -100,3 +103,23 @@ def replace_partition(
         .parquet(path)
     )
     return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None) -> None:
+    """Create an empty typed table at `path` when none exists there."""
+    if path_exists(spark, path):
+        return
+    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+
+
+def require_not_null(df: DataFrame, columns: list[str], table: str) -> DataFrame:
+    """`df` with each listed column checked while it is written: Parquet keeps
+    no NOT NULL constraint, so a NULL there fails the write instead."""
+    checked = {
+        c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{table}.{c} must not be NULL"))).otherwise(F.col(c))
+        for c in columns
+    }
+    return df.select(*[checked[c].alias(c) if c in checked else F.col(c) for c in df.columns])

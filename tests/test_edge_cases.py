@@ -250,3 +250,17 @@ def test_tile_coordinates(spark):
     p = math.radians(14.3)
     y = (1 - math.log(math.tan(p) + 1 / math.cos(p)) / math.pi) / 2 * n
     assert (r["tile_x"], r["tile_y"], r["col"], r["row"]) == (math.floor(x), math.floor(y), math.floor(x * 256) % 256, math.floor(y * 256) % 256)
+
+
+def test_not_null_columns_fail_the_write(spark):
+    import os
+    import tempfile
+
+    from pyspark.errors import PySparkException
+
+    from terrasight.sources import storage
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    df = spark.createDataFrame([("v1", 0), (None, 1)], "model_version string, tree_index long")
+    with pytest.raises(PySparkException, match="must not be NULL"):
+        storage.require_not_null(df, ["model_version"], "trees").write.parquet(path)
