@@ -62,10 +62,16 @@ def two_decimals(value: Column) -> Column:
     return _two_decimals_udf(value)
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC wall-clock time of a timestamp (TIMESTAMP_NTZ), whatever the
+    session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+
+
 def utc_iso_text(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS[.ffffff]+00:00' in UTC whatever the session zone;
     the fraction appears only when the microseconds are non-zero."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    wall = utc_wall_clock(ts)
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     fraction = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
     return F.concat(F.date_format(wall, "yyyy-MM-dd HH:mm:ss"), fraction, F.lit("+00:00"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrasight import config as C
-from terrasight.functions.columns import band_dimension_rows, pm25_band
+from terrasight.functions.columns import band_dimension_rows, pm25_band, utc_wall_clock
 from terrasight.operators import air_quality as aq
 from terrasight.sources import storage
 from terrasight.sources.tables import AIR_READINGS, air_readings
@@ -171,6 +171,20 @@ def readings_ingest(
     return storage.overwrite_table(clean, clean_path or storage.output_path(spark, "readings_clean"), AIR_READINGS)
 
 
+
+def station_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, station and calendar month: distinct PM2.5 readings in each
+    band (rank 0 Unknown .. 6 Hazardous), for history and trend maps. Exact
+    repeated rows count once."""
+    rows = air_readings(spark, data_dir).where(F.col("pollutant") == F.lit(C.PM25)).distinct()
+    band = pm25_band(F.col("value"))
+    month = F.trunc(utc_wall_clock(F.col("timestamp")).cast("date"), "month")
+    return rows.groupBy("country", "location", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        *[F.count_if(band["band_rank"] == F.lit(r)).alias(f"n_band_{r}") for r in range(len(C.PM25_BANDS) + 1)],
+    )
+
+
 # --- reference SQL (DuckDB dialect) over the input tables as views -------------
 
 _LATEST_TH = """
@@ -240,3 +254,12 @@ FROM bands b LEFT JOIN status s ON s.label = b.label GROUP BY b.rank, b.label, b
 READINGS_INGEST_SQL = """SELECT DISTINCT * FROM air_readings
 WHERE location IS NOT NULL AND pollutant IS NOT NULL AND "timestamp" IS NOT NULL
   AND value IS NOT NULL AND NOT isnan(value::VARCHAR::DOUBLE)"""
+
+STATION_BAND_HISTORY_SQL = f"""WITH r AS (SELECT DISTINCT * FROM air_readings WHERE pollutant = 'pm25'),
+b AS (SELECT country, location, date_trunc('month', "timestamp" AT TIME ZONE 'UTC')::DATE AS month,
+  CASE WHEN value IS NULL OR isnan(value::VARCHAR::DOUBLE) THEN 0 WHEN value <= 12.0 THEN 1 WHEN value <= 35.4 THEN 2
+       WHEN value <= 55.4 THEN 3 WHEN value <= 150.4 THEN 4 WHEN value <= 250.4 THEN 5
+       WHEN value <= 'inf'::DOUBLE THEN 6 ELSE 0 END AS k FROM r)
+SELECT country, location, month, count(*)::BIGINT AS n_readings,
+  {", ".join(f"count(*) FILTER (WHERE k = {i})::BIGINT AS n_band_{i}" for i in range(7))}
+FROM b GROUP BY country, location, month"""

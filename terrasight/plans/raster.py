@@ -256,6 +256,19 @@ def scene_inventory(
     )
 
 
+
+def composite_quality(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
+    """Per AOI cell: clear observations and the interquartile range of each
+    band over them, to flag cells whose median rests on few or scattered
+    scenes. Exact quartiles (interpolated), NULL band values ignored."""
+    clear = observations(spark, data_dir, aoi).where(R.is_clear(F.col(C.QA_BAND)))
+    iqr = [
+        (F.percentile(F.col(b).cast("double"), F.lit(0.75)) - F.percentile(F.col(b).cast("double"), F.lit(0.25))).alias(f"{b}_iqr")
+        for b in C.BANDS
+    ]
+    return clear.groupBy("px", "py").agg(F.count(F.lit(1)).alias("n_clear"), *iqr)
+
+
 # --- reference SQL (DuckDB dialect) over the input tables as views -------------
 
 SCENES_IN_WINDOW_SQL = """SELECT * FROM scenes
@@ -299,3 +312,8 @@ FROM scenes GROUP BY tile_id, date_trunc('month', acquired)"""
 
 PIXELS_INGEST_SQL = """SELECT DISTINCT p.scene_id, s.acquired, p.px, p.py, p.B2, p.B3, p.B4, p.B8, p.B11, p.B12, p.QA60
 FROM pixels p JOIN scenes s USING (scene_id)"""
+
+COMPOSITE_QUALITY_SQL = f"""WITH {_AOI_OBS}
+SELECT px, py, count(*)::BIGINT AS n_clear,
+  {", ".join(f"quantile_cont({b}::DOUBLE, 0.75) - quantile_cont({b}::DOUBLE, 0.25) AS {b}_iqr" for b in ("B2", "B3", "B4", "B8", "B11", "B12"))}
+FROM obs WHERE QA60 IS NOT NULL AND (QA60 & 3072) = 0 GROUP BY px, py"""

@@ -29,6 +29,8 @@ CASES = [
     ("pixels_ingest", raster.pixels_ingest, raster.PIXELS_INGEST_SQL),
     ("land_use_legend", landuse.land_use_legend, landuse.LAND_USE_LEGEND_SQL),
     ("forest_load", models.forest_load, models.FOREST_LOAD_SQL),
+    ("station_band_history", air_quality.station_band_history, air_quality.STATION_BAND_HISTORY_SQL),
+    ("composite_quality", raster.composite_quality, raster.COMPOSITE_QUALITY_SQL),
 ]
 
 
