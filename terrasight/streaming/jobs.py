@@ -118,13 +118,18 @@ def stream_hourly_pm25(spark: SparkSession, data_dir: str, table_path: str | Non
     )
     hourly = (
         rows.dropDuplicates(list(aq.READING_COLUMNS))
-        .groupBy("country", "location", F.date_trunc("hour", "timestamp").alias("hour"))
+        .groupBy("country", "location", utc_hour(F.col("timestamp")).alias("hour"))
         .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("mean_pm25"))
     )
     _run_complete(hourly, _overwrite(path), _checkpoint(spark, "hourly", data_dir, path))
     return spark.read.parquet(path)
 
 
+def utc_hour(ts):
+    """The timestamp truncated to its UTC hour, whatever the session zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def _stream_observations(spark: SparkSession, data_dir: str, aoi: Box) -> DataFrame:
     """Pixel rows of the window's scenes inside the AOI, from the pixel stream
     joined to the (static, small) kept-scene table, repeats dropped."""
