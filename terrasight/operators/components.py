@@ -10,12 +10,13 @@ session's shared checkpoint folder, so lineage stays short and a lost
 executor only repeats the current round.
 
 A node id orders cells by (py, px), so a component's smallest id is its cell
-with the smallest py, then the smallest px.
+with the smallest py, then the smallest px. Horizontal runs are merged before
+the iterations, which shrinks the graph by the typical run length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasight.sources import storage
@@ -65,14 +66,26 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(cells: DataFrame) -> DataFrame:
-    """Patches of (px, py, class_id) cells: seed cell, class, size and bounds."""
-    nodes = cells.select("px", "py", "class_id", cell_id(F.col("px"), F.col("py")).alias("node"))
-    right = nodes.select(
-        (F.col("px") - 1).alias("px"), "py", "class_id", F.col("node").alias("v")
-    )
-    down = nodes.select("px", (F.col("py") - 1).alias("py"), "class_id", F.col("node").alias("v"))
-    edges = nodes.join(right, ["px", "py", "class_id"]).select(F.col("node").alias("u"), "v").unionByName(
-        nodes.join(down, ["px", "py", "class_id"]).select(F.col("node").alias("u"), "v")
+    """Patches of (px, py, class_id) cells: seed cell, class, size and bounds.
+
+    Cells are first merged into horizontal runs (consecutive px of one class
+    within a raster row), using a window over each row, so the iterative
+    phase works on runs instead of cells. A run's node is its first cell,
+    which is also its smallest (py, px) id, so component minima are unchanged.
+    Vertical links come from an equi-join of each cell with the cell below:
+    one candidate per adjacent pair, never all pairs of runs in two rows.
+    """
+    row = Window.partitionBy("py").orderBy("px")
+    prev_px, prev_cls = F.lag("px").over(row), F.lag("class_id").over(row)
+    starts = prev_px.isNull() | (prev_px != F.col("px") - 1) | (prev_cls != F.col("class_id"))
+    marked = cells.select("px", "py", "class_id", F.when(starts, F.col("px")).alias("_x0"))
+    x0 = F.max("_x0").over(row.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    nodes = marked.select("px", "py", "class_id", cell_id(x0, F.col("py")).alias("node"))
+    below = nodes.select("px", (F.col("py") - 1).alias("py"), "class_id", F.col("node").alias("v"))
+    edges = (
+        nodes.join(below, ["px", "py", "class_id"])
+        .where(F.col("node") != F.col("v"))
+        .select(F.col("node").alias("u"), "v")
     )
     labels = component_labels(edges)
     labelled = nodes.join(labels, "node", "left").withColumn("label", F.coalesce(F.col("label"), F.col("node")))

@@ -213,10 +213,23 @@ def test_scorer_null_features_give_null(spark):
     assert got == [1, 4, None, None]
 
 
-def test_connected_components_brute_force(spark):
+def _snake(h: int, w: int) -> np.ndarray:
+    """Class 1 on a serpentine path, class 2 elsewhere: one patch of long
+    diameter, many short runs."""
+    g = np.full((h, w), 2)
+    for y in range(0, h, 2):
+        g[y, :] = 1
+        if y + 1 < h:
+            g[y + 1, (w - 1) if (y // 2) % 2 == 0 else 0] = 1
+    return g
+
+
+@pytest.mark.parametrize("shape", ["random", "snake"])
+def test_connected_components_brute_force(spark, shape):
     rng = np.random.default_rng(3)
-    grid = rng.integers(1, 3, size=(9, 11))
-    cells = [(int(x), int(y), int(grid[y, x])) for y in range(9) for x in range(11) if (x * 7 + y) % 13]
+    grid = rng.integers(1, 4, size=(15, 17)) if shape == "random" else _snake(15, 17)
+    h, w = grid.shape
+    cells = [(int(x), int(y), int(grid[y, x])) for y in range(h) for x in range(w) if shape == "snake" or (x * 7 + y) % 13]
     got = {
         (r["seed_px"], r["seed_py"]): (r["class_id"], r["n_cells"])
         for r in connected_components(spark.createDataFrame(cells, "px int, py int, class_id int")).collect()
