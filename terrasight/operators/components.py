@@ -55,9 +55,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     current = edges.select("u", "v").distinct().checkpoint()
     while True:
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = not (
-            nxt.join(current, ["u", "v"], "left_anti").isEmpty() and current.join(nxt, ["u", "v"], "left_anti").isEmpty()
-        )
+        # Edge sets differ when some edge is on one side only: one full outer
+        # join answers it in a single job.
+        diff = nxt.withColumn("_n", F.lit(True)).join(current.withColumn("_c", F.lit(True)), ["u", "v"], "full")
+        changed = not diff.where(F.col("_n").isNull() | F.col("_c").isNull()).isEmpty()
         current = nxt
         if not changed:
             break
