@@ -29,7 +29,7 @@ _K1 = np.uint64(K1)
 _K2 = np.uint64(K2)
 
 
-# --- scalar reference implementation (Python ints) ---------------------------
+# --- scalar implementation (Python ints) -----------------------------------
 
 
 def _rot(v: int, s: int) -> int:
