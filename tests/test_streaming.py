@@ -39,3 +39,23 @@ def test_latest_and_hourly_survive_restart(spark, sf001):
     )
     assert_same(hourly, batch_hourly.toPandas())
     assert first < hourly.agg(F.sum("n_readings")).first()[0]
+
+
+def test_pixel_streams_survive_restart(spark, sf001):
+    from terrasight.plans import raster
+    from terrasight.sources.tables import PIXELS, SCENES
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.schema(SCENES).parquet(os.path.join(sf001, "scenes.parquet")).write.parquet(os.path.join(work, "scenes.parquet"))
+    pixels = spark.read.schema(PIXELS).parquet(os.path.join(sf001, "pixels.parquet"))
+    table = os.path.join(work, "pixels.parquet")
+    # Two arrivals split by scene; the second repeats some rows of the first.
+    pixels.where("scene_id % 2 = 0").coalesce(1).write.mode("append").parquet(table)
+    counts_path, raster_path = os.path.join(work, "counts"), os.path.join(work, "raster")
+    jobs.stream_clear_observation_counts(spark, work, table_path=counts_path)
+    jobs.stream_feature_raster(spark, work, table_path=raster_path)
+    pixels.where("scene_id % 2 = 1 OR px % 5 = 0").coalesce(1).write.mode("append").parquet(table)
+    counts = jobs.stream_clear_observation_counts(spark, work, table_path=counts_path)
+    feats = jobs.stream_feature_raster(spark, work, table_path=raster_path)
+    assert_same(counts.select("px", "py", "n_rows", "n_clear", "n_complete"), raster.clear_observation_counts(spark, sf001).toPandas())
+    assert_same(feats.select(*raster.FEATURE_COLUMNS), raster.build_feature_raster(spark, sf001).toPandas())
