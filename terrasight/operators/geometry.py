@@ -115,57 +115,69 @@ def _segments(ring: Column) -> Column:
     return F.zip_with(F.slice(ring, 1, n - 1), F.slice(ring, 2, n - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
 
-def centroid(parts: Column) -> Column:
-    """struct(lon, lat, area): area-weighted planar centroid of a polygon or
-    multipolygon. Shells add and holes subtract whatever their winding;
-    coordinates are shifted to the first vertex so the shoelace sums stay
-    exact for small shapes far from the origin. With zero total area the
-    centroid is the mean of all vertices, each ring's closing vertex left out.
+def with_centroid(df: DataFrame, parts: str = "_parts") -> DataFrame:
+    """Add lon, lat and area: the area-weighted planar centroid of a polygon
+    or multipolygon held in column `parts`. Shells add and holes subtract
+    whatever their winding; coordinates are shifted to the first vertex so
+    the shoelace sums stay exact for small shapes far from the origin. With
+    zero total area the centroid is the mean of all vertices, each ring's
+    closing vertex left out.
+
+    Lambdas get no common-subexpression reuse, so each sum is built once:
+    per ring one pass gives (cross, x-moment, y-moment), the rings fold into
+    one total, and the totals are materialized before lon/lat read them.
     """
-    origin = parts[0][0][0]
+    p = F.col(parts)
+    origin = p[0][0][0]
     x0, y0 = origin["x"], origin["y"]
-    tagged = F.flatten(
-        F.transform(parts, lambda p: F.transform(p, lambda r, i: F.struct(r.alias("ring"), (i == 0).alias("shell"))))
-    )
+    zero3 = F.struct(F.lit(0.0).alias("c"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
 
-    def ring_sums(t: Column) -> Column:
-        def term(s: Column) -> Column:
-            ax, ay = s["a"]["x"] - x0, s["a"]["y"] - y0
-            bx, by = s["b"]["x"] - x0, s["b"]["y"] - y0
-            cross = ax * by - bx * ay
-            return F.struct(cross.alias("c"), ((ax + bx) * cross).alias("cx"), ((ay + by) * cross).alias("cy"))
-
-        zero = F.struct(F.lit(0.0).alias("c"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
-        sums = F.aggregate(
-            F.transform(_segments(t["ring"]), term),
-            zero,
-            lambda acc, v: F.struct(
-                (acc["c"] + v["c"]).alias("c"), (acc["cx"] + v["cx"]).alias("cx"), (acc["cy"] + v["cy"]).alias("cy")
+    def add_segment(acc: Column, sg: Column) -> Column:
+        ax, ay = sg["a"]["x"] - x0, sg["a"]["y"] - y0
+        bx, by = sg["b"]["x"] - x0, sg["b"]["y"] - y0
+        return F.struct(
+            (acc["c"] + (ax * by - bx * ay)).alias("c"),
+            (acc["cx"] + (ax + bx) * (ax * by - bx * ay)).alias("cx"),
+            (acc["cy"] + (ay + by) * (ax * by - bx * ay)).alias("cy"),
+        )
+
+    rings = F.flatten(
+        F.transform(
+            p,
+            lambda part: F.transform(
+                part,
+                lambda r, i: F.struct(F.aggregate(_segments(r), zero3, add_segment).alias("s"), (i == 0).alias("shell")),
             ),
         )
-        sign = F.signum(sums["c"]) * F.when(t["shell"], F.lit(1.0)).otherwise(F.lit(-1.0))
+    )
+
+    def add_ring(acc: Column, v: Column) -> Column:
+        sign = F.signum(v["s"]["c"]) * F.when(v["shell"], F.lit(1.0)).otherwise(F.lit(-1.0))
         return F.struct(
-            (sign * sums["c"] / 2.0).alias("a"), (sign * sums["cx"] / 6.0).alias("mx"), (sign * sums["cy"] / 6.0).alias("my")
+            (acc["a"] + sign * v["s"]["c"] / 2.0).alias("a"),
+            (acc["mx"] + sign * v["s"]["cx"] / 6.0).alias("mx"),
+            (acc["my"] + sign * v["s"]["cy"] / 6.0).alias("my"),
         )
 
-    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    total = F.aggregate(
-        F.transform(tagged, ring_sums),
-        zero,
-        lambda acc, v: F.struct(
-            (acc["a"] + v["a"]).alias("a"), (acc["mx"] + v["mx"]).alias("mx"), (acc["my"] + v["my"]).alias("my")
-        ),
-    )
-    open_vertices = F.flatten(F.transform(F.flatten(parts), lambda r: F.slice(r, 1, F.size(r) - 1)))
-    n_open = F.size(open_vertices).cast("double")
-    mean_x = F.aggregate(open_vertices, F.lit(0.0), lambda acc, v: acc + v["x"]) / n_open
-    mean_y = F.aggregate(open_vertices, F.lit(0.0), lambda acc, v: acc + v["y"]) / n_open
-    area = total["a"]
-    return F.struct(
-        F.when(area == 0, mean_x).otherwise(total["mx"] / area + x0).alias("lon"),
-        F.when(area == 0, mean_y).otherwise(total["my"] / area + y0).alias("lat"),
-        area.alias("area"),
+    zero_total = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+    total = F.aggregate(rings, zero_total, add_ring)
+    open_vertices = F.flatten(F.transform(F.flatten(p), lambda r: F.slice(r, 1, F.size(r) - 1)))
+    zero_mean = F.struct(F.lit(0.0).alias("sx"), F.lit(0.0).alias("sy"), F.lit(0).alias("n"))
+    mean = F.aggregate(
+        open_vertices,
+        zero_mean,
+        lambda acc, v: F.struct((acc["sx"] + v["x"]).alias("sx"), (acc["sy"] + v["y"]).alias("sy"), (acc["n"] + 1).alias("n")),
     )
+    staged = materialize(df, {"_ct": total, "_cm": mean, "_co": origin})
+    t, m, o = F.col("_ct"), F.col("_cm"), F.col("_co")
+    zero_area = t["a"] == 0
+    return staged.withColumns(
+        {
+            "lon": F.when(zero_area, m["sx"] / m["n"]).otherwise(t["mx"] / t["a"] + o["x"]),
+            "lat": F.when(zero_area, m["sy"] / m["n"]).otherwise(t["my"] / t["a"] + o["y"]),
+            "area": t["a"],
+        }
+    ).drop("_ct", "_cm", "_co")
 
 
 def _box_cols(box: Box | dict[str, Column]) -> tuple[Column, Column, Column, Column]:

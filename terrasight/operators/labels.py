@@ -108,14 +108,7 @@ def label_points(sample: DataFrame, classes: DataFrame, extra_keys: Sequence[str
     class names from the (small, fixed) class scheme."""
     sample = G.materialize(sample, {"_kind": G.wkt_kind(F.col("geometry"))})
     sample = G.materialize(sample, {"_parts": G.parse_parts(F.col("geometry"), F.col("_kind"))})
-    c = G.centroid(F.col("_parts"))
-    points = sample.select(
-        *extra_keys,
-        F.col("feature_id").alias("point_id"),
-        c["lon"].alias("lon"),
-        c["lat"].alias("lat"),
-        "class_id",
-    )
+    points = G.with_centroid(sample).select(*extra_keys, F.col("feature_id").alias("point_id"), "lon", "lat", "class_id")
     names = F.broadcast(classes.select("class_id", "class_name"))
     return points.join(names, "class_id", "left").select(*extra_keys, "point_id", "lon", "lat", "class_id", "class_name")
 

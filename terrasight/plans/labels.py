@@ -50,9 +50,8 @@ def geometry_ingest(
 
 def polygon_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-weighted planar centroid and area of every polygon feature."""
-    polys = L.polygon_features(map_features(spark, data_dir))
-    c = G.centroid(F.col("_parts"))
-    return polys.select(L.feature_id().alias("feature_id"), c["lon"].alias("lon"), c["lat"].alias("lat"), c["area"].alias("area"))
+    polys = G.with_centroid(L.polygon_features(map_features(spark, data_dir)))
+    return polys.select(L.feature_id().alias("feature_id"), "lon", "lat", "area")
 
 
 def tag_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

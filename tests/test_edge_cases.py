@@ -106,19 +106,19 @@ def _parts(spark, wkts):
 def test_centroid_with_hole_ignores_winding(spark):
     ccw = "POLYGON((0 0, 4 0, 4 4, 0 4, 0 0), (0.5 0.5, 0.5 1.5, 1.5 1.5, 1.5 0.5, 0.5 0.5))"
     cw = "POLYGON((0 0, 0 4, 4 4, 4 0, 0 0), (0.5 0.5, 1.5 0.5, 1.5 1.5, 0.5 1.5, 0.5 0.5))"
-    rows = _parts(spark, [ccw, cw]).select(G.centroid(F.col("p")).alias("c")).collect()
+    rows = G.with_centroid(_parts(spark, [ccw, cw]), "p").collect()
     for r in rows:
-        assert r["c"]["lon"] == pytest.approx(31 / 15)
-        assert r["c"]["lat"] == pytest.approx(31 / 15)
-        assert r["c"]["area"] == pytest.approx(15.0)
+        assert r["lon"] == pytest.approx(31 / 15)
+        assert r["lat"] == pytest.approx(31 / 15)
+        assert r["area"] == pytest.approx(15.0)
 
 
 def test_centroid_multipolygon_and_zero_area(spark):
     mp = "MULTIPOLYGON(((0 0, 1 0, 1 1, 0 1, 0 0)), ((2 0, 4 0, 4 2, 2 2, 2 0)))"
     flat = "POLYGON((1 1, 2 1, 3 1, 1 1))"
-    rows = _parts(spark, [mp, flat]).select(G.centroid(F.col("p")).alias("c")).collect()
-    assert (rows[0]["c"]["lon"], rows[0]["c"]["lat"]) == (pytest.approx(2.5), pytest.approx(0.9))
-    assert (rows[1]["c"]["lon"], rows[1]["c"]["lat"], rows[1]["c"]["area"]) == (pytest.approx(2.0), 1.0, 0.0)
+    rows = G.with_centroid(_parts(spark, [mp, flat]), "p").collect()
+    assert (rows[0]["lon"], rows[0]["lat"]) == (pytest.approx(2.5), pytest.approx(0.9))
+    assert (rows[1]["lon"], rows[1]["lat"], rows[1]["area"]) == (pytest.approx(2.0), 1.0, 0.0)
 
 
 def test_polygon_box_intersection(spark):
