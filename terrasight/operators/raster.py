@@ -113,9 +113,16 @@ def per_cell_median(obs: DataFrame, keys: tuple[str, ...] = ("px", "py"), approx
     clear = obs.where(is_clear(F.col(C.QA_BAND)))
 
     def med(b: str) -> Column:
+        v = F.col(b).cast("double")
         if approx_accuracy is None:
-            return F.median(F.col(b).cast("double")).alias(b)
-        return F.percentile_approx(F.col(b), F.lit(0.5), F.lit(approx_accuracy)).cast("double").alias(b)
+            return F.median(v).alias(b)
+        # The sketch answers with stored values: the lower middle from the
+        # values, the upper middle from their negation. Their mean is the exact
+        # median while the sketch is exact (small stacks) and stays within the
+        # rank error beyond.
+        lower = F.percentile_approx(v, F.lit(0.5), F.lit(approx_accuracy))
+        upper = -F.percentile_approx(-v, F.lit(0.5), F.lit(approx_accuracy))
+        return ((lower + upper) / 2.0).alias(b)
 
     return clear.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_obs"), F.max("pixel_deg").alias("pixel_deg"), *[med(b) for b in C.BANDS]

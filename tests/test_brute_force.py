@@ -218,3 +218,16 @@ def test_land_use_area_and_tiles(spark, sf001):
         best = max(cnt.values())
         expect[k] = (min(c for c, v in cnt.items() if v == best), len(cs))
     assert got == expect
+
+
+def test_approx_median_within_rank_band(spark, sf001):
+    exact = {(r["px"], r["py"]): r for r in raster.median_composite(spark, sf001).collect()}
+    approx = raster.approx_median_composite(spark, sf001).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r["px"], r["py"])]
+        assert r["n_obs"] == e["n_obs"]
+        for b in C.BANDS:
+            assert (r[b] is None) == (e[b] is None)
+            if r[b] is not None:
+                assert r[b] == pytest.approx(e[b])
