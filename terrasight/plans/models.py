@@ -254,8 +254,9 @@ def train_and_evaluate(
     seed_tree_store(spark, rf_model_trees(spark, data_dir), store)
     replace_version(spark, trees.select("tree_index", "tree_string"), store, version)
     score = RF.scorer(RF.pack_forest([r["tree_string"] for r in trees.orderBy("tree_index").collect()]))
-    scored = RF.classify(split, score, out="classification")
-    matrix = confusion_from(scored.where(F.col("split") == "test"), land_classes(spark, data_dir))
+    # Scored once: the matrix, accuracy, kappa and JSON all read it.
+    scored = RF.classify(split, score, out="classification").persist()
+    matrix = confusion_from(scored.where(F.col("split") == "test"), land_classes(spark, data_dir)).persist()
     imp = {f: v for f, v, _ in RF.importances(model)}
     record = _metrics_record(version, split, matrix).select(
         "model_version", F.current_timestamp().alias("trained_at"), "train_count", "test_count",
@@ -267,8 +268,8 @@ def train_and_evaluate(
     storage.append_table(
         result, metrics_path or storage.output_path(spark, "model_metrics"), MODEL_METRICS, not_null=METRICS_NOT_NULL
     )
-    trees.unpersist()
-    split.unpersist()
+    for df in (matrix, scored, trees, split):
+        df.unpersist()
     return result
 
 
