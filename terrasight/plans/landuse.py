@@ -15,7 +15,7 @@ from terrasight.operators import forest as RF
 from terrasight.operators import raster as R
 from terrasight.operators.components import connected_components
 from terrasight.plans.labels import build_label_points, label_point_markers, tile_boxes
-from terrasight.plans.raster import build_feature_raster, build_points_to_cells, cell_sizes
+from terrasight.plans.raster import build_feature_raster, build_points_to_cells, cell_size
 from terrasight.sources import storage
 from terrasight.sources.tables import land_classes, pixels, rf_model_trees, scenes
 
@@ -79,10 +79,11 @@ def class_palette(spark: SparkSession, data_dir: str, version: str = C.MODEL_VER
 
 def land_use_area(spark: SparkSession, data_dir: str, version: str = C.MODEL_VERSION, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
     """Cell count, spherical area and share of each class in the map."""
-    m = build_land_use_map(spark, data_dir, version, aoi).crossJoin(F.broadcast(cell_sizes(spark, data_dir, aoi)))
-    d_rad = F.radians(F.col("d"))
-    lat_n = F.radians(F.lit(C.GRID_Y0) - F.col("py") * F.col("d"))
-    lat_s = F.radians(F.lit(C.GRID_Y0) - (F.col("py") + 1) * F.col("d"))
+    m = build_land_use_map(spark, data_dir, version, aoi)
+    d = F.lit(cell_size(spark, data_dir, aoi))
+    d_rad = F.radians(d)
+    lat_n = F.radians(F.lit(C.GRID_Y0) - F.col("py") * d)
+    lat_s = F.radians(F.lit(C.GRID_Y0) - (F.col("py") + 1) * d)
     area = F.lit(C.EARTH_RADIUS_KM ** 2) * d_rad * (F.sin(lat_n) - F.sin(lat_s))
     per_class = m.groupBy("class_id").agg(
         F.first("class_name", ignorenulls=True).alias("class_name"),

@@ -61,10 +61,15 @@ def confusion_from(scored_test: DataFrame, classes: DataFrame) -> DataFrame:
         .groupBy(F.col("class_id").alias("actual"), F.col("classification").alias("predicted"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    a = classes.select(F.col("class_id").alias("actual"), F.col("class_name").alias("actual_name"))
-    p = classes.select(F.col("class_id").alias("predicted"), F.col("class_name").alias("predicted_name"))
-    # The class scheme is a fixed handful of rows: its square is tiny.
-    grid = a.crossJoin(p)
+    # The class scheme is a fixed handful of rows: its id list is read once and
+    # every (actual, predicted) pair is generated from it.
+    ids = sorted(r["class_id"] for r in classes.select("class_id").collect())
+    names = classes.select("class_id", "class_name")
+    grid = (
+        names.select(F.col("class_id").alias("actual"), F.col("class_name").alias("actual_name"),
+                     F.explode(F.array(*[F.lit(i) for i in ids])).alias("predicted"))
+        .join(names.select(F.col("class_id").alias("predicted"), F.col("class_name").alias("predicted_name")), "predicted")
+    )
     return grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", "actual_name", "predicted_name", F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n")
     )
@@ -127,17 +132,32 @@ def matrix_json(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _metrics_record(version: str, split: DataFrame, matrix: DataFrame) -> DataFrame:
+METRICS_RECORD = T.StructType(
+    [
+        T.StructField("model_version", T.StringType()),
+        T.StructField("train_count", T.LongType()),
+        T.StructField("test_count", T.LongType()),
+        T.StructField("overall_accuracy", T.DoubleType()),
+        T.StructField("kappa", T.DoubleType()),
+        T.StructField("confusion_matrix_json", T.StringType()),
+    ]
+)
+
+
+def _metrics_record(spark: SparkSession, version: str, split: DataFrame, matrix: DataFrame) -> DataFrame:
+    """One metrics row assembled from one-row aggregates (each read as a scalar)."""
     counts = split.agg(
         F.count_if(F.col("split") == "train").alias("train_count"), F.count_if(F.col("split") == "test").alias("test_count")
+    ).first()
+    row = (
+        version,
+        counts["train_count"],
+        counts["test_count"],
+        accuracy_from(matrix).first()["overall_accuracy"],
+        kappa_from(matrix).first()["kappa"],
+        matrix_json(matrix).first()["confusion_matrix_json"],
     )
-    # Each input is a one-row aggregate, so these cross joins are 1 x 1.
-    return (
-        counts.crossJoin(accuracy_from(matrix).select("overall_accuracy"))
-        .crossJoin(kappa_from(matrix).select("kappa"))
-        .crossJoin(matrix_json(matrix))
-        .select(F.lit(version).alias("model_version"), "train_count", "test_count", "overall_accuracy", "kappa", "confusion_matrix_json")
-    )
+    return spark.createDataFrame([row], METRICS_RECORD)
 
 
 def evaluate_saved_forest(
@@ -147,7 +167,7 @@ def evaluate_saved_forest(
     record (stamped with the run time) to `model_metrics`."""
     scored = _scored_samples(spark, data_dir, version).persist()
     matrix = confusion_from(scored.where(F.col("split") == "test"), land_classes(spark, data_dir))
-    record = _metrics_record(version, scored, matrix).persist()
+    record = _metrics_record(spark, version, scored, matrix)
     logged = record.select(
         "model_version", F.current_timestamp().alias("trained_at"), "train_count", "test_count",
         "overall_accuracy", "kappa", "confusion_matrix_json", F.lit(None).cast("string").alias("variable_importance_json"),
@@ -155,10 +175,8 @@ def evaluate_saved_forest(
     storage.append_table(
         logged, metrics_path or storage.output_path(spark, "model_metrics"), MODEL_METRICS, not_null=METRICS_NOT_NULL
     )
-    result = spark.createDataFrame(record.collect(), record.schema)
-    record.unpersist()
     scored.unpersist()
-    return result
+    return record
 
 
 # --- training ------------------------------------------------------------------
@@ -258,7 +276,7 @@ def train_and_evaluate(
     scored = RF.classify(split, score, out="classification").persist()
     matrix = confusion_from(scored.where(F.col("split") == "test"), land_classes(spark, data_dir)).persist()
     imp = {f: v for f, v, _ in RF.importances(model)}
-    record = _metrics_record(version, split, matrix).select(
+    record = _metrics_record(spark, version, split, matrix).select(
         "model_version", F.current_timestamp().alias("trained_at"), "train_count", "test_count",
         "overall_accuracy", "kappa", "confusion_matrix_json",
         F.to_json(F.create_map(*[x for f, v in imp.items() for x in (F.lit(f), F.lit(v))])).alias("variable_importance_json"),
@@ -281,14 +299,17 @@ def sampling_loss_report(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAUL
     sampled = cells.join(raster.select("px", "py", *C.FEATURES), ["px", "py"], "inner").persist()
     complete = sampled.where(R.feature_complete())
     split = split_rows(complete)
-    one = (
-        points.agg(F.count(F.lit(1)).alias("n_points"))
-        .crossJoin(cells.agg(F.count_if("in_aoi").alias("n_in_aoi")))
-        .crossJoin(sampled.agg(F.count(F.lit(1)).alias("n_sampled")))
-        .crossJoin(complete.agg(F.count(F.lit(1)).alias("n_complete")))
-        .crossJoin(split.agg(F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test")))
+    counts = split.agg(F.count_if(F.col("split") == "train").alias("tr"), F.count_if(F.col("split") == "test").alias("te")).first()
+    row = (
+        points.count(),
+        cells.where("in_aoi").count(),
+        sampled.count(),
+        complete.count(),
+        counts["tr"],
+        counts["te"],
     )
-    result = spark.createDataFrame(one.collect(), one.schema)
+    schema = "n_points bigint, n_in_aoi bigint, n_sampled bigint, n_complete bigint, n_train bigint, n_test bigint"
+    result = spark.createDataFrame([row], schema)
     for df in (sampled, raster, points):
         df.unpersist()
     return result

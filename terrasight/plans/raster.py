@@ -130,20 +130,27 @@ def cell_sizes(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI) ->
     return R.scenes_in_window(scenes(spark, data_dir), aoi).select(F.col("pixel_deg").alias("d")).distinct()
 
 
+def cell_size(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI) -> float:
+    """The one cell size shared by the window's scenes. The lookup reads a
+    handful of distinct values; several sizes would make cell ids ambiguous."""
+    sizes = [r["d"] for r in cell_sizes(spark, data_dir, aoi).limit(2).collect()]
+    if len(sizes) != 1:
+        raise ValueError(f"the window's scenes must share one cell size, found {sizes or 'none'}")
+    return float(sizes[0])
+
+
 def build_points_to_cells(spark: SparkSession, data_dir: str, points: DataFrame, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
-    d = F.broadcast(cell_sizes(spark, data_dir, aoi))
-    located = points.crossJoin(d).select(
+    d = F.lit(cell_size(spark, data_dir, aoi))
+    located = points.select(
         "point_id", "class_id", "lon", "lat",
-        F.floor((F.col("lon") - F.lit(C.GRID_X0)) / F.col("d")).cast("int").alias("px"),
-        F.floor((F.lit(C.GRID_Y0) - F.col("lat")) / F.col("d")).cast("int").alias("py"),
-        "d",
+        F.floor((F.col("lon") - F.lit(C.GRID_X0)) / d).cast("int").alias("px"),
+        F.floor((F.lit(C.GRID_Y0) - F.col("lat")) / d).cast("int").alias("py"),
     )
-    return located.withColumn("in_aoi", R.centre_in_box(F.col("px"), F.col("py"), F.col("d"), aoi)).drop("d")
+    return located.withColumn("in_aoi", R.centre_in_box(F.col("px"), F.col("py"), d, aoi))
 
 
 def points_to_cells(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
-    """Grid cell of every label point, and whether its centre is in the AOI.
-    The cell-size table joined here has one row per grid resolution in use."""
+    """Grid cell of every label point, and whether its centre is in the AOI."""
     return build_points_to_cells(spark, data_dir, build_label_points(spark, data_dir, aoi), aoi)
 
 
