@@ -82,3 +82,24 @@ def test_confusion_matrix_sums_to_test_rows(spark, sf001):
     matrix = confusion_from(test, land_classes(spark, sf001))
     assert matrix.count() == 16
     assert matrix.agg(F.sum("n")).first()[0] == test.where(F.col("classification").isNotNull()).count()
+
+
+def test_salted_top_n_matches_plain_window(spark):
+    from pyspark.sql import Window
+
+    from terrasight.operators.ranking import top_n_per_group
+
+    # One hot group holding most rows, plus small ones; ties broken by id.
+    rows = [(0 if i % 4 else 1 + i % 3, (i * 7919) % 101, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g int, score int, id int")
+    order = [F.col("score").desc(), F.col("id").asc()]
+    plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("rank <= 40")
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "10")
+    try:
+        salted = top_n_per_group(df, ["g"], order, 40)
+        got = sorted(map(tuple, salted.select("g", "id", "rank").collect()))
+    finally:
+        spark.conf.set(key, old)
+    assert got == sorted(map(tuple, plain.select("g", "id", "rank").collect()))
