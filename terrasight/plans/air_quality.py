@@ -263,3 +263,23 @@ b AS (SELECT country, location, date_trunc('month', "timestamp" AT TIME ZONE 'UT
 SELECT country, location, month, count(*)::BIGINT AS n_readings,
   {", ".join(f"count(*) FILTER (WHERE k = {i})::BIGINT AS n_band_{i}" for i in range(7))}
 FROM b GROUP BY country, location, month"""
+
+ALL_COUNTRY_SNAPSHOT_SQL = f"""WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY country, location, pollutant
+      ORDER BY "timestamp" DESC NULLS LAST, value DESC NULLS LAST, location, city NULLS LAST,
+               country NULLS LAST, pollutant, unit NULLS LAST, latitude NULLS LAST,
+               longitude NULLS LAST, source_name NULLS LAST, averaged_over_in_hours NULLS LAST) AS rn
+    FROM air_readings WHERE latitude IS NOT NULL AND longitude IS NOT NULL) ranked
+  WHERE rn = 1),
+groups AS (
+  SELECT country, location, city, latitude, longitude,
+         max(CASE WHEN pollutant = 'pm25' THEN value END) AS pm25,
+         bool_or(pollutant = 'pm25') AS has_pm25, count(*)::BIGINT AS n_readings
+  FROM latest WHERE city IS NOT NULL GROUP BY country, location, city, latitude, longitude)
+SELECT country, location, city, latitude, longitude, pm25, has_pm25,
+  CASE WHEN has_pm25 THEN {_COLOR_CASE.format(v="pm25")} ELSE 'gray' END AS color,
+  CASE WHEN has_pm25 THEN {_LABEL_CASE.format(v="pm25")} ELSE 'No PM2.5 data' END AS label,
+  n_readings
+FROM groups"""

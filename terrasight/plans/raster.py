@@ -324,3 +324,46 @@ COMPOSITE_QUALITY_SQL = f"""WITH {_AOI_OBS}
 SELECT px, py, count(*)::BIGINT AS n_clear,
   {", ".join(f"quantile_cont({b}::DOUBLE, 0.75) - quantile_cont({b}::DOUBLE, 0.25) AS {b}_iqr" for b in ("B2", "B3", "B4", "B8", "B11", "B12"))}
 FROM obs WHERE QA60 IS NOT NULL AND (QA60 & 3072) = 0 GROUP BY px, py"""
+
+_CLEAR = "QA60 IS NOT NULL AND (QA60 & 3072) = 0"
+
+
+def _nd_sql(a: str, b: str) -> str:
+    return (f"CASE WHEN {a} IS NULL OR {b} IS NULL OR {a} < 0 OR {b} < 0 THEN NULL "
+            f"WHEN {a} + {b} = 0 THEN 0.0 ELSE ({a} - {b}) / ({a} + {b}) END")
+
+
+_EVI_SQL = ("CASE WHEN r2 IS NULL OR r4 IS NULL OR r8 IS NULL THEN NULL "
+            "WHEN r8 + 6.0 * r4 - 7.5 * r2 + 1.0 = 0 THEN 0.0 "
+            "ELSE 2.5 * (r8 - r4) / (r8 + 6.0 * r4 - 7.5 * r2 + 1.0) END")
+
+MONTHLY_COMPOSITES_SQL = f"""WITH {_AOI_OBS}
+SELECT date_trunc('month', acquired)::DATE AS month, px, py, count(*)::BIGINT AS n_obs,
+  median(B2::DOUBLE) AS B2, median(B3::DOUBLE) AS B3, median(B4::DOUBLE) AS B4,
+  median(B8::DOUBLE) AS B8, median(B11::DOUBLE) AS B11, median(B12::DOUBLE) AS B12
+FROM obs WHERE {_CLEAR} GROUP BY date_trunc('month', acquired), px, py"""
+
+_REFLECTANCE = f"""comp AS ({MEDIAN_COMPOSITE_SQL}),
+refl AS (SELECT px, py, lon, lat, B2 * 0.0001::DOUBLE AS r2, B3 * 0.0001::DOUBLE AS r3, B4 * 0.0001::DOUBLE AS r4,
+  B8 * 0.0001::DOUBLE AS r8, B11 * 0.0001::DOUBLE AS r11, B12 * 0.0001::DOUBLE AS r12 FROM comp)"""
+
+SPECTRAL_INDICES_SQL = f"""WITH {_REFLECTANCE}
+SELECT px, py, {_nd_sql("r8", "r4")} AS NDVI, {_EVI_SQL} AS EVI, {_nd_sql("r3", "r8")} AS NDWI,
+  {_nd_sql("r11", "r8")} AS NDBI FROM refl"""
+
+FEATURE_RASTER_SQL = f"""WITH {_REFLECTANCE}
+SELECT px, py, lon, lat, r2 AS B2, r3 AS B3, r4 AS B4, r8 AS B8, r11 AS B11, r12 AS B12,
+  {_nd_sql("r8", "r4")} AS NDVI, {_EVI_SQL} AS EVI, {_nd_sql("r3", "r8")} AS NDWI, {_nd_sql("r11", "r8")} AS NDBI
+FROM refl"""
+
+
+def _stretch_sql(v: str) -> str:
+    return f"CASE WHEN {v} IS NULL THEN NULL ELSE floor(255.0 * least(greatest({v} / 0.3, 0.0), 1.0) + 0.5)::INTEGER END"
+
+
+TRUE_COLOR_SQL = f"""WITH {_REFLECTANCE}
+SELECT px, py, {_stretch_sql("r4")} AS r, {_stretch_sql("r3")} AS g, {_stretch_sql("r2")} AS b FROM refl"""
+
+SCENE_NDVI_SERIES_SQL = f"""WITH {_AOI_OBS},
+refl AS (SELECT scene_id, acquired, px, py, B4 * 0.0001::DOUBLE AS r4, B8 * 0.0001::DOUBLE AS r8 FROM obs WHERE {_CLEAR})
+SELECT scene_id, acquired, px, py, {_nd_sql("r8", "r4")} AS ndvi FROM refl"""

@@ -31,6 +31,12 @@ CASES = [
     ("forest_load", models.forest_load, models.FOREST_LOAD_SQL),
     ("station_band_history", air_quality.station_band_history, air_quality.STATION_BAND_HISTORY_SQL),
     ("composite_quality", raster.composite_quality, raster.COMPOSITE_QUALITY_SQL),
+    ("monthly_composites", raster.monthly_composites, raster.MONTHLY_COMPOSITES_SQL),
+    ("spectral_indices", raster.spectral_indices, raster.SPECTRAL_INDICES_SQL),
+    ("feature_raster", raster.feature_raster, raster.FEATURE_RASTER_SQL),
+    ("true_color", raster.true_color, raster.TRUE_COLOR_SQL),
+    ("scene_ndvi_series", raster.scene_ndvi_series, raster.SCENE_NDVI_SERIES_SQL),
+    ("all_country_snapshot", air_quality.all_country_snapshot, air_quality.ALL_COUNTRY_SNAPSHOT_SQL),
 ]
 
 
