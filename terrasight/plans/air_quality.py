@@ -283,3 +283,23 @@ SELECT country, location, city, latitude, longitude, pm25, has_pm25,
   CASE WHEN has_pm25 THEN {_LABEL_CASE.format(v="pm25")} ELSE 'No PM2.5 data' END AS label,
   n_readings
 FROM groups"""
+
+_POPUP_ROW = """'<tr><td>' || pollutant || '</td><td>'
+  || CASE WHEN value IS NULL OR isnan(value::VARCHAR::DOUBLE) THEN 'nan' ELSE printf('%.2f', value) END
+  || ' ' || coalesce(unit, 'None') || '</td><td>'
+  || strftime("timestamp" AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
+  || CASE WHEN epoch_us("timestamp") % 1000000 <> 0
+          THEN '.' || lpad(CAST(epoch_us("timestamp") % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+  || '+00:00</td></tr>'"""
+
+STATION_POPUPS_SQL = f"""WITH {_LATEST_TH}
+SELECT location, city, latitude, longitude, count(*)::BIGINT AS n_readings,
+  '<b>' || location || '</b><br>' || city || '<br><table border="1" cellspacing="0" cellpadding="3" style="margin-top:4px">'
+  || '<tr><th>Pollutant</th><th>Value</th><th>Timestamp (UTC)</th></tr>'
+  || string_agg({_POPUP_ROW}, '' ORDER BY pollutant) || '</table>' AS popup
+FROM latest WHERE city IS NOT NULL GROUP BY location, city, latitude, longitude"""
+
+STATION_MARKERS_SQL = f"""WITH status AS ({STATION_STATUS_SQL}), popups AS ({STATION_POPUPS_SQL})
+SELECT 'Stations' AS layer, s.location, s.city, s.longitude AS lon, s.latitude AS lat, s.color, 7 AS radius,
+  0.85 AS fill_opacity, s.location || ' (' || s.label || ')' AS tooltip, p.popup
+FROM status s JOIN popups p USING (location, city, latitude, longitude)"""

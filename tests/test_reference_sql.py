@@ -37,6 +37,8 @@ CASES = [
     ("true_color", raster.true_color, raster.TRUE_COLOR_SQL),
     ("scene_ndvi_series", raster.scene_ndvi_series, raster.SCENE_NDVI_SERIES_SQL),
     ("all_country_snapshot", air_quality.all_country_snapshot, air_quality.ALL_COUNTRY_SNAPSHOT_SQL),
+    ("station_popups", air_quality.station_popups, air_quality.STATION_POPUPS_SQL),
+    ("station_markers", air_quality.station_markers, air_quality.STATION_MARKERS_SQL),
 ]
 
 
