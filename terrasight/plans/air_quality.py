@@ -303,3 +303,8 @@ STATION_MARKERS_SQL = f"""WITH status AS ({STATION_STATUS_SQL}), popups AS ({STA
 SELECT 'Stations' AS layer, s.location, s.city, s.longitude AS lon, s.latitude AS lat, s.color, 7 AS radius,
   0.85 AS fill_opacity, s.location || ' (' || s.label || ')' AS tooltip, p.popup
 FROM status s JOIN popups p USING (location, city, latitude, longitude)"""
+
+AIR_QUALITY_SNAPSHOT_SQL = f"""WITH {_LATEST_TH}, status AS ({STATION_STATUS_SQL}), popups AS ({STATION_POPUPS_SQL})
+SELECT s.location, s.city, s.latitude, s.longitude, s.pm25, s.has_pm25, s.color, s.label,
+  s.location || ' (' || s.label || ')' AS tooltip, p.popup, p.n_readings
+FROM status s JOIN popups p USING (location, city, latitude, longitude)"""

@@ -166,3 +166,13 @@ def stream_feature_raster(
 
     _run_complete(composite, write, _checkpoint(spark, "feature_raster", data_dir, aoi, path))
     return spark.read.parquet(path)
+
+
+# --- reference SQL (DuckDB dialect) over the input tables as views -------------
+
+STREAM_HOURLY_PM25_SQL = """SELECT country, location,
+  to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour,
+  count(*)::BIGINT AS n_readings, avg(value) AS mean_pm25
+FROM (SELECT DISTINCT * FROM air_readings
+      WHERE pollutant = 'pm25' AND value IS NOT NULL AND NOT isnan(value::VARCHAR::DOUBLE) AND value >= 0)
+GROUP BY country, location, to_timestamp(floor(epoch("timestamp") / 3600) * 3600)"""

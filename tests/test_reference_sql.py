@@ -8,6 +8,7 @@ import os
 import pytest
 
 from terrasight.plans import air_quality, labels, landuse, models, raster
+from terrasight.streaming import jobs as streaming
 from tests.compare import assert_same, duckdb_frame
 
 CASES = [
@@ -39,6 +40,12 @@ CASES = [
     ("all_country_snapshot", air_quality.all_country_snapshot, air_quality.ALL_COUNTRY_SNAPSHOT_SQL),
     ("station_popups", air_quality.station_popups, air_quality.STATION_POPUPS_SQL),
     ("station_markers", air_quality.station_markers, air_quality.STATION_MARKERS_SQL),
+    ("air_quality_snapshot", air_quality.air_quality_snapshot, air_quality.AIR_QUALITY_SNAPSHOT_SQL),
+    ("stream_latest_readings", streaming.stream_latest_readings, air_quality.LATEST_READINGS_SQL),
+    ("stream_station_status", streaming.stream_station_status, air_quality.STATION_STATUS_SQL),
+    ("stream_hourly_pm25", streaming.stream_hourly_pm25, streaming.STREAM_HOURLY_PM25_SQL),
+    ("stream_clear_observation_counts", streaming.stream_clear_observation_counts, raster.CLEAR_OBSERVATION_COUNTS_SQL),
+    ("stream_feature_raster", streaming.stream_feature_raster, raster.FEATURE_RASTER_SQL),
 ]
 
 
