@@ -233,3 +233,26 @@ classified AS (
     WHEN l = 'forest' OR n = 'wood' THEN 4 END AS class_id FROM tagged)
 SELECT c.class_id, k.class_name, count(*)::BIGINT AS n_features, count(DISTINCT c.feature_id)::BIGINT AS n_distinct_ids
 FROM classified c LEFT JOIN land_classes k ON k.class_id = c.class_id GROUP BY c.class_id, k.class_name"""
+
+
+def _wkt_sql_patterns() -> str:
+    return " OR ".join(
+        f"(upper(regexp_extract(geometry, '^\\s*([A-Za-z]+)', 1)) = '{k}' AND regexp_matches(geometry, '{p}'))"
+        for k, p in G.WKT_PATTERNS.items()
+    )
+
+
+GEOMETRY_INGEST_SQL = f"""WITH g AS (
+  SELECT coalesce(osm_id, osm_way_id) AS feature_id, feature_type,
+    upper(regexp_extract(geometry, '^\\s*([A-Za-z]+)', 1)) AS kind,
+    list_transform(regexp_extract_all(geometry, '[-+]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][-+]?\\d+)?'), lambda v: v::DOUBLE) AS nums,
+    regexp_replace(geometry, '\\s+', '', 'g') AS tight
+  FROM map_features WHERE {_wkt_sql_patterns()})
+SELECT feature_id, feature_type, kind,
+  (CASE WHEN kind IN ('MULTIPOLYGON') THEN len(string_split(tight, ')),((')) 
+        WHEN kind = 'MULTILINESTRING' THEN len(string_split(tight, '),(')) ELSE 1 END)::INTEGER AS n_parts,
+  (CASE WHEN kind IN ('POLYGON', 'MULTIPOLYGON') THEN len(regexp_extract_all(tight, '\\),\\(')) + 1 ELSE 0 END)::INTEGER AS n_rings,
+  (len(nums) / 2)::INTEGER AS n_vertices,
+  list_min(list_slice(nums, 1, len(nums), 2)) AS min_lon, list_min(list_slice(nums, 2, len(nums), 2)) AS min_lat,
+  list_max(list_slice(nums, 1, len(nums), 2)) AS max_lon, list_max(list_slice(nums, 2, len(nums), 2)) AS max_lat
+FROM g"""

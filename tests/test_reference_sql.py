@@ -20,6 +20,7 @@ CASES = [
     ("stations_per_band", air_quality.stations_per_band, air_quality.STATIONS_PER_BAND_SQL),
     ("readings_ingest", air_quality.readings_ingest, air_quality.READINGS_INGEST_SQL),
     ("tag_pivot", labels.tag_pivot, labels.TAG_PIVOT_SQL),
+    ("geometry_ingest", labels.geometry_ingest, labels.GEOMETRY_INGEST_SQL),
     ("feature_classes", labels.feature_classes, labels.FEATURE_CLASSES_SQL),
     ("scenes_in_window", raster.scenes_in_window, raster.SCENES_IN_WINDOW_SQL),
     ("clear_pixels", raster.clear_pixels, raster.CLEAR_PIXELS_SQL),
