@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from terrasight import config as C
+from terrasight.sources import storage
 
 NODE_SCHEMA = T.ArrayType(
     T.StructType(
@@ -198,8 +199,12 @@ def train_forest(train: DataFrame, num_trees: int = C.NUM_TREES, seed: int = C.S
         .transform(ordered)
         .withColumn("label", F.col("class_id").cast("double"))
     )
+    # Deep trees: keep each row's node ids cached between levels, checkpointed
+    # to the shared checkpoint folder so the lineage stays short.
+    storage.checkpoint_dir(train.sparkSession)
     rf = RandomForestClassifier(
         numTrees=num_trees, seed=seed, maxDepth=max_depth, maxBins=MAX_BINS, minInstancesPerNode=1, minInfoGain=0.0,
+        cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512,
         featuresCol="features", labelCol="label",
     )
     return rf.fit(assembled)
