@@ -63,3 +63,4 @@ def test_exported_trees_reproduce_model_predictions(spark, sf001):
     assert both.count() > 200
     assert both.where(F.col("mine") != F.col("ml")).count() == 0
     split.unpersist()
+
