@@ -57,9 +57,11 @@ def _centroid(parts):
     return mx / a + x0, my / a + y0, a
 
 
-def test_polygon_centroid(spark, sf001):
-    got = labels.polygon_centroid(spark, sf001).toPandas()
-    mf = _table(sf001, "map_features")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_polygon_centroid(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = labels.polygon_centroid(spark, data_dir).toPandas()
+    mf = _table(data_dir, "map_features")
     polys = mf[(mf.feature_type == "multipolygons") & mf.geometry.str.match(r"^\s*(MULTI)?POLYGON", case=False)]
     assert len(got) == len(polys)
     exp = sorted(_centroid(_rings_of(g)) for g in polys.geometry)
@@ -84,10 +86,12 @@ def _inside(part, x, y):
     return hits % 2 == 1
 
 
-def test_aoi_candidates(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_aoi_candidates(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
     aoi = C.DEFAULT_AOI
     box = (aoi.west, aoi.south, aoi.east, aoi.north)
-    mf = _table(sf001, "map_features")
+    mf = _table(data_dir, "map_features")
     mf = mf[(mf.feature_type == "multipolygons") & mf.geometry.str.match(r"^\s*(MULTI)?POLYGON", case=False)]
     seen, expect = set(), Counter()
     for row in mf.itertuples():
@@ -100,8 +104,11 @@ def test_aoi_candidates(spark, sf001):
         hit = hit or any(_inside(p, aoi.west, aoi.south) for p in parts)
         if hit:
             fid = row.osm_way_id if pd.isna(row.osm_id) else row.osm_id
-            expect[(int(fid), row.geometry)] += 1
-    got = Counter((int(r["feature_id"]), r["geometry"]) for r in labels.aoi_candidates(spark, sf001).collect())
+            expect[(None if pd.isna(fid) else int(fid), row.geometry)] += 1
+    got = Counter(
+        (None if r["feature_id"] is None else int(r["feature_id"]), r["geometry"])
+        for r in labels.aoi_candidates(spark, data_dir).collect()
+    )
     assert got == expect
 
 
