@@ -238,3 +238,16 @@ def test_approx_median_within_rank_band(spark, sf001):
             assert (r[b] is None) == (e[b] is None)
             if r[b] is not None:
                 assert r[b] == pytest.approx(e[b])
+
+
+def test_label_points_per_tile_match_single_aoi_runs(spark, sf001):
+    from terrasight.config import Box
+    from terrasight.sources.tables import scenes
+
+    boxes = labels.tile_boxes(scenes(spark, sf001)).collect()
+    per_tile = labels.label_points_per_tile(spark, sf001).collect()
+    for b in boxes:
+        aoi = Box(west=b["west"], south=b["south"], east=b["east"], north=b["north"])
+        single = labels.build_label_points(spark, sf001, aoi=aoi).collect()
+        mine = sorted((r["point_id"], r["class_id"], r["lon"], r["lat"]) for r in per_tile if r["tile_id"] == b["tile_id"])
+        assert mine == sorted((r["point_id"], r["class_id"], r["lon"], r["lat"]) for r in single)
