@@ -251,3 +251,17 @@ def test_label_points_per_tile_match_single_aoi_runs(spark, sf001):
         single = labels.build_label_points(spark, sf001, aoi=aoi).collect()
         mine = sorted((r["point_id"], r["class_id"], r["lon"], r["lat"]) for r in per_tile if r["tile_id"] == b["tile_id"])
         assert mine == sorted((r["point_id"], r["class_id"], r["lon"], r["lat"]) for r in single)
+
+
+def test_tile_summary_matches_map_of_each_tile(spark, sf001):
+    from terrasight.config import Box
+    from terrasight.sources.tables import scenes
+
+    summary = {(r["tile_id"], r["class_id"]): (r["n_cells"], r["share"]) for r in landuse.tile_land_use_summary(spark, sf001).collect()}
+    for b in labels.tile_boxes(scenes(spark, sf001)).collect():
+        aoi = Box(west=b["west"], south=b["south"], east=b["east"], north=b["north"])
+        cells = Counter(r["class_id"] for r in landuse.build_land_use_map(spark, sf001, aoi=aoi).collect())
+        total = sum(cells.values())
+        assert {k[1]: v for k, v in summary.items() if k[0] == b["tile_id"]} == {
+            c: (n, pytest.approx(n / total)) for c, n in cells.items()
+        }
