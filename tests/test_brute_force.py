@@ -265,3 +265,14 @@ def test_tile_summary_matches_map_of_each_tile(spark, sf001):
         assert {k[1]: v for k, v in summary.items() if k[0] == b["tile_id"]} == {
             c: (n, pytest.approx(n / total)) for c, n in cells.items()
         }
+
+
+def test_version_diff_and_agreement_are_consistent_with_the_maps(spark, sf001):
+    a = {(r["px"], r["py"]): r["class_id"] for r in landuse.classify_raster(spark, sf001, version="rf_v0").collect()}
+    b = {(r["px"], r["py"]): r["class_id"] for r in landuse.classify_raster(spark, sf001, version="rf_v1").collect()}
+    diff = {(r["class_a"], r["class_b"]): r["n_cells"] for r in landuse.model_version_diff(spark, sf001).collect()}
+    assert diff == dict(Counter((a[k], b[k]) for k in a))
+    cells = raster.points_to_cells(spark, sf001).collect()
+    agree = {(r["label_class"], r["map_class"]): (r["n_points"], r["agree"]) for r in landuse.map_vs_labels_agreement(spark, sf001).collect()}
+    expect = Counter((r["class_id"], b.get((r["px"], r["py"]))) for r in cells)
+    assert agree == {k: (n, k[0] == k[1]) for k, n in expect.items()}
