@@ -276,3 +276,25 @@ def test_version_diff_and_agreement_are_consistent_with_the_maps(spark, sf001):
     agree = {(r["label_class"], r["map_class"]): (r["n_points"], r["agree"]) for r in landuse.map_vs_labels_agreement(spark, sf001).collect()}
     expect = Counter((r["class_id"], b.get((r["px"], r["py"]))) for r in cells)
     assert agree == {k: (n, k[0] == k[1]) for k, n in expect.items()}
+
+
+def test_true_color_tiles(spark, sf001):
+    feats = {(r["px"], r["py"]): (r["lon"], r["lat"]) for r in raster.build_feature_raster(spark, sf001).collect()}
+    rgb = {(r["px"], r["py"]): (r["r"], r["g"], r["b"]) for r in raster.true_color(spark, sf001).collect()}
+    z, n = 9, 2 ** 9
+    groups = defaultdict(list)
+    for k, (lon, lat) in feats.items():
+        x = (lon + 180) / 360 * n
+        p = math.radians(lat)
+        y = (1 - math.log(math.tan(p) + 1 / math.cos(p)) / math.pi) / 2 * n
+        groups[(math.floor(x), math.floor(y), math.floor(x * 256) % 256, math.floor(y * 256) % 256)].append(rgb[k])
+    got = {
+        (r["tile_x"], r["tile_y"], r["col"], r["row"]): r
+        for r in landuse.true_color_tiles(spark, sf001).where(f"zoom = {z}").collect()
+    }
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        assert got[k]["n_cells"] == len(vals)
+        for i, ch in enumerate(("r", "g", "b")):
+            present = [v[i] for v in vals if v[i] is not None]
+            assert got[k][ch] == (pytest.approx(sum(present) / len(present)) if present else None)
