@@ -298,3 +298,14 @@ def test_true_color_tiles(spark, sf001):
         for i, ch in enumerate(("r", "g", "b")):
             present = [v[i] for v in vals if v[i] is not None]
             assert got[k][ch] == (pytest.approx(sum(present) / len(present)) if present else None)
+
+
+def test_sampling_loss_report_matches_stage_tables(spark, sf001):
+    r = models.sampling_loss_report(spark, sf001).first()
+    split = models.train_test_split(spark, sf001).collect()
+    assert r["n_points"] == labels.build_label_points(spark, sf001).count()
+    assert r["n_in_aoi"] == raster.points_to_cells(spark, sf001).where("in_aoi").count()
+    assert r["n_sampled"] == raster.sample_at_points(spark, sf001).count()
+    assert r["n_complete"] == len(split)
+    assert (r["n_train"], r["n_test"]) == (sum(s["split"] == "train" for s in split), sum(s["split"] == "test" for s in split))
+    assert r["n_points"] >= r["n_in_aoi"] >= r["n_sampled"] >= r["n_complete"] == r["n_train"] + r["n_test"]
