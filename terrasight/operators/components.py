@@ -47,21 +47,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(mins.select("u", F.col("m").alias("v"))).distinct()
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """Count and order-free hash sum of an edge table."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """(node, label) with label the smallest node id of the node's component,
     for every node that has at least one edge."""
     spark = edges.sparkSession
     storage.checkpoint_dir(spark)
     current = edges.select("u", "v").distinct().checkpoint()
+    before = _digest(current)
     while True:
         nxt = _small_star(_large_star(current)).checkpoint()
-        # Edge sets differ when some edge is on one side only: one full outer
-        # join answers it in a single job.
-        diff = nxt.withColumn("_n", F.lit(True)).join(current.withColumn("_c", F.lit(True)), ["u", "v"], "full")
-        changed = not diff.where(F.col("_n").isNull() | F.col("_c").isNull()).isEmpty()
+        # Edges are distinct, so equal counts and hash sums mean equal sets.
+        after = _digest(nxt)
         current = nxt
-        if not changed:
+        if after == before:
             break
+        before = after
     both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
     return both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("label"))
 

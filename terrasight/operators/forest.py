@@ -185,11 +185,12 @@ def classify(df: DataFrame, score, out: str = "class_id", with_votes: bool = Fal
 # --- training and export (MLlib) ---------------------------------------------
 
 
-def train_forest(train: DataFrame, num_trees: int = C.NUM_TREES, seed: int = C.SEED, max_depth: int = 30):
+def train_forest(train: DataFrame, num_trees: int = C.NUM_TREES, seed: int = C.SEED, max_depth: int = 30, max_bins: int = MAX_BINS):
     """Fit an MLlib random forest on class_id from the ten features. Rows are
     hash-partitioned by point and sorted first, so the per-partition bootstrap
     (seeded by partition index) does not depend on how the input happened to
-    be partitioned."""
+    be partitioned. A feature with more than `max_bins` distinct values is split
+    at sampled thresholds only, and leaves may then hold several classes."""
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
 
@@ -203,7 +204,7 @@ def train_forest(train: DataFrame, num_trees: int = C.NUM_TREES, seed: int = C.S
     # to the shared checkpoint folder so the lineage stays short.
     storage.checkpoint_dir(train.sparkSession)
     rf = RandomForestClassifier(
-        numTrees=num_trees, seed=seed, maxDepth=max_depth, maxBins=MAX_BINS, minInstancesPerNode=1, minInfoGain=0.0,
+        numTrees=num_trees, seed=seed, maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=1, minInfoGain=0.0,
         cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512,
         featuresCol="features", labelCol="label",
     )

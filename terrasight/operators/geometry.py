@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 from terrasight.config import Box
 
-_NUM = r"[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?"
-_PT = rf"{_NUM}\s+{_NUM}"
-_SEQ = rf"\(\s*{_PT}(\s*,\s*{_PT})*\s*\)"
-_SEQS = rf"\(\s*{_SEQ}(\s*,\s*{_SEQ})*\s*\)"
+# Possessive repeats keep no place to return to, so the matcher needs no stack
+# frame for each vertex of a long ring.
+_NUM = r"[-+]?(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][-+]?\d++)?+"
+_PT = rf"{_NUM}\s++{_NUM}"
+_SEQ = rf"\(\s*+{_PT}(?:\s*+,\s*+{_PT})*+\s*+\)"
+_SEQS = rf"\(\s*+{_SEQ}(?:\s*+,\s*+{_SEQ})*+\s*+\)"
 WKT_PATTERNS = {
     "POINT": rf"(?i)^\s*POINT\s*\(\s*{_PT}\s*\)\s*$",
     "LINESTRING": rf"(?i)^\s*LINESTRING\s*{_SEQ}\s*$",
     "MULTILINESTRING": rf"(?i)^\s*MULTILINESTRING\s*{_SEQS}\s*$",
     "POLYGON": rf"(?i)^\s*POLYGON\s*{_SEQS}\s*$",
-    "MULTIPOLYGON": rf"(?i)^\s*MULTIPOLYGON\s*\(\s*{_SEQS}(\s*,\s*{_SEQS})*\s*\)\s*$",
+    "MULTIPOLYGON": rf"(?i)^\s*MULTIPOLYGON\s*\(\s*{_SEQS}(?:\s*+,\s*+{_SEQS})*+\s*\)\s*$",
 }
 POLYGON_KINDS = ("POLYGON", "MULTIPOLYGON")
 
@@ -60,7 +62,7 @@ def _rings(seqs: Column) -> Column:
 
 def parse_parts(wkt: Column, kind: Column) -> Column:
     """Nested parts/rings/vertices of a well-formed WKT string of `kind`."""
-    squeezed = F.regexp_replace(F.trim(wkt), r"\s+", " ")
+    squeezed = F.trim(F.regexp_replace(wkt, r"\s+", " "))
     tight = F.regexp_replace(squeezed, r"\s*([(),])\s*", "$1")
     inner = F.regexp_extract(tight, r"^[A-Za-z]+\((.*)\)$", 1)
     strip1 = F.regexp_extract(inner, r"^\((.*)\)$", 1)

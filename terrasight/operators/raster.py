@@ -81,9 +81,12 @@ def _cell_range_filter(cell_sizes: list[float], aoi: Box) -> Column | None:
     return clauses
 
 
-def aoi_observations(pixels: DataFrame, kept_scenes: DataFrame, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
+def aoi_observations(
+    pixels: DataFrame, kept_scenes: DataFrame, aoi: Box = C.DEFAULT_AOI, cells: DataFrame | None = None
+) -> DataFrame:
     """Distinct pixel rows of the kept scenes whose cell centre lies in the
     AOI, with the scene's `acquired` and `pixel_deg`; one shuffle on (px, py).
+    With `cells` (px, py), only the rows of these cells.
 
     The kept-scene list is small by construction (a date window over the
     scenes touching one AOI); its distinct cell sizes and (when few) its ids
@@ -101,6 +104,8 @@ def aoi_observations(pixels: DataFrame, kept_scenes: DataFrame, aoi: Box = C.DEF
     side = F.broadcast(kept) if meta["n"] <= MAX_BROADCAST_SCENES else kept
     joined = rows.join(side, "scene_id", "inner")
     in_aoi = joined.where(centre_in_box(F.col("px"), F.col("py"), F.col("pixel_deg"), aoi))
+    if cells is not None:
+        in_aoi = in_aoi.join(cells.select("px", "py").distinct(), ["px", "py"], "left_semi")
     # Rows equal in (scene_id, px, py) are copies; partitioning on (px, py)
     # serves both this de-duplication and the per-cell aggregate after it.
     return in_aoi.repartition("px", "py").dropDuplicates(list(PIXEL_KEY))
@@ -155,10 +160,11 @@ def feature_image(composite: DataFrame) -> DataFrame:
     )
 
 
-def true_color(features: DataFrame) -> DataFrame:
-    """r, g, b from B4, B3, B2 reflectance stretched over [0, 0.3]."""
+def true_color(features: DataFrame, *keep: str) -> DataFrame:
+    """r, g, b from B4, B3, B2 reflectance stretched over [0, 0.3], with the
+    cell and the columns named in `keep`."""
     return features.select(
-        "px", "py",
+        "px", "py", *keep,
         stretch_channel(F.col("B4")).alias("r"),
         stretch_channel(F.col("B3")).alias("g"),
         stretch_channel(F.col("B2")).alias("b"),

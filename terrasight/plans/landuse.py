@@ -33,10 +33,9 @@ def classify_raster(spark: SparkSession, data_dir: str, version: str = C.MODEL_V
 
 def _decorate(classified: DataFrame, classes: DataFrame) -> DataFrame:
     names = F.broadcast(classes.select("class_id", "class_name", "color"))
-    tc = R.true_color(classified)
     return (
-        classified.join(names, "class_id", "left")
-        .join(tc, ["px", "py"], "inner")
+        R.true_color(classified, "lon", "lat", "class_id")
+        .join(names, "class_id", "left")
         .select("px", "py", "lon", "lat", "class_id", "class_name", "color", "r", "g", "b")
     )
 
@@ -173,8 +172,7 @@ def true_color_tiles(
     spark: SparkSession, data_dir: str, zmin: int = C.TILE_ZOOMS[0], zmax: int = C.TILE_ZOOMS[1]
 ) -> DataFrame:
     """Web-map tiles of the true-colour composite, channels averaged per tile pixel."""
-    feats = build_feature_raster(spark, data_dir)
-    cells = R.true_color(feats).join(feats.select("px", "py", "lon", "lat"), ["px", "py"], "inner")
+    cells = R.true_color(build_feature_raster(spark, data_dir), "lon", "lat")
     return _tiled(cells, zmin, zmax).groupBy("zoom", "tile_x", "tile_y", "col", "row").agg(
         F.avg("r").alias("r"), F.avg("g").alias("g"), F.avg("b").alias("b"), F.count(F.lit(1)).alias("n_cells")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,7 +193,9 @@ def _train(spark: SparkSession, data_dir: str, num_trees: int, seed: int):
 
 
 def _model_path(spark: SparkSession, version: str) -> str:
-    return storage.output_path(spark, f"models/{version}")
+    """A folder of this run alone: a later run of the same version leaves the
+    trees that an earlier one returned as they are."""
+    return storage.output_path(spark, f"models/{version}-{uuid.uuid4().hex}")
 
 
 def forest_train(
@@ -238,10 +241,10 @@ def replace_version(spark: SparkSession, new_trees: DataFrame, store_path: str,
 
 
 def seed_tree_store(spark: SparkSession, trees: DataFrame, path: str) -> None:
-    """Start a writable tree table at `path` as a copy of the given trees
-    (once; an existing table is left as it is)."""
-    if not storage.path_exists(spark, path):
-        trees.dropDuplicates(["model_version", "tree_index"]).write.partitionBy("model_version").parquet(path)
+    """Start a writable tree table at `path` as a copy of the given trees. A
+    table that is there stays as it is; a copy that was stopped is made anew."""
+    if not storage.path_exists(spark, f"{path}/_SUCCESS"):
+        trees.dropDuplicates(["model_version", "tree_index"]).write.mode("overwrite").partitionBy("model_version").parquet(path)
 
 
 def forest_version_replace(
@@ -249,11 +252,13 @@ def forest_version_replace(
     store_path: str | None = None,
 ) -> DataFrame:
     """Save the source version's trees under the target version in a tree
-    table seeded from the given trees, keeping every other version."""
-    path = store_path or storage.output_path(spark, "tree_store")
+    table seeded from the given trees, keeping every other version. Without a
+    `store_path` each run starts a table of its own from the input as it is now.
+    Raises UnknownModelVersion when the source version has no trees."""
+    path = store_path or storage.output_path(spark, f"tree_store-{uuid.uuid4().hex}")
     trees = rf_model_trees(spark, data_dir)
+    source = RF.version_trees(trees, source_version)
     seed_tree_store(spark, trees, path)
-    source = trees.where(F.col("model_version") == F.lit(source_version)).dropDuplicates(["model_version", "tree_index"])
     table, n = replace_version(spark, source.select("tree_index", "tree_string"), path, target_version)
     return table.select("model_version", "tree_index", "tree_string", F.lit(n).cast("long").alias("n_written"))
 

@@ -37,11 +37,12 @@ def clear_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observations(
     spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI, start: dt.date = C.WINDOW_START,
-    end: dt.date = C.WINDOW_END, max_cloud: float = C.MAX_CLOUD,
+    end: dt.date = C.WINDOW_END, max_cloud: float = C.MAX_CLOUD, cells: DataFrame | None = None,
 ) -> DataFrame:
-    """Distinct pixel rows of the window's scenes inside the AOI (clear or not)."""
+    """Distinct pixel rows of the window's scenes inside the AOI (clear or not),
+    of the given cells only if there are any given."""
     kept = R.scenes_in_window(scenes(spark, data_dir), aoi, start, end, max_cloud)
-    return R.aoi_observations(pixels(spark, data_dir), kept, aoi)
+    return R.aoi_observations(pixels(spark, data_dir), kept, aoi, cells)
 
 
 def build_composite(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI, **window) -> DataFrame:
@@ -154,11 +155,16 @@ def points_to_cells(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI
     return build_points_to_cells(spark, data_dir, build_label_points(spark, data_dir, aoi), aoi)
 
 
-def build_samples(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI, features: DataFrame | None = None) -> DataFrame:
-    cells = build_points_to_cells(spark, data_dir, build_label_points(spark, data_dir, aoi), aoi)
-    raster = features if features is not None else build_feature_raster(spark, data_dir, aoi)
-    # Only the label points' cells are needed from the raster: the points side
-    # is at most classes x quota rows, so the join is planned as a broadcast.
+def build_samples(
+    spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI, features: DataFrame | None = None,
+    points: DataFrame | None = None,
+) -> DataFrame:
+    """Features of each label point's cell. `features` (a saved feature raster)
+    and `points` (saved label points) are built when not given."""
+    located = points if points is not None else build_label_points(spark, data_dir, aoi)
+    cells = build_points_to_cells(spark, data_dir, located, aoi)
+    # Only the label points' cells are composited.
+    raster = features if features is not None else build_feature_raster(spark, data_dir, aoi, cells=cells)
     return cells.join(raster.select("px", "py", *C.FEATURES), ["px", "py"], "inner").select(
         "point_id", "class_id", *C.FEATURES
     )
@@ -206,10 +212,12 @@ def training_samples(
     """Label points with complete composite features and class names, written
     as the training table. Fails on an empty label table; logs points sampled
     of points loaded, missing values per feature, and rows per class."""
-    points = build_label_points(spark, data_dir, aoi)
-    if points.isEmpty():
+    points = build_label_points(spark, data_dir, aoi).persist()
+    loaded = points.count()
+    if not loaded:
         raise ValueError("training_samples: the label table is empty")
-    samples = build_samples(spark, data_dir, aoi).persist()
+    samples = build_samples(spark, data_dir, aoi, points=points).persist()
+    log.info("training_samples: %s of %s label points sampled", samples.count(), loaded)
     for row in null_profile(samples).collect():
         log.info("training_samples: %s missing=%s of %s", row["feature"], row["n_missing"], row["n_rows"])
     names = F.broadcast(land_classes(spark, data_dir).select("class_id", "class_name"))
@@ -218,6 +226,7 @@ def training_samples(
     )
     written = storage.overwrite_table(table, table_path or storage.output_path(spark, "training_samples"))
     samples.unpersist()
+    points.unpersist()
     for row in written.groupBy("class_name").count().collect():
         log.info("training_samples: class %s rows=%s", row["class_name"], row["count"])
     return written

@@ -29,7 +29,7 @@ from terrasight.sources import storage
 from terrasight.sources.tables import AIR_READINGS, PIXELS, read_table
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 64) -> DataFrame:
     """The table `name` of `data_dir` as a file stream, oldest file first.
 
     A table stored as a folder (`<name>.parquet/part-*`) streams its part
@@ -46,9 +46,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
+def _key(job: str, *params) -> str:
+    return f"{job}-{hashlib.md5('|'.join(map(str, (job, *params))).encode()).hexdigest()[:16]}"
+
+
 def _checkpoint(spark: SparkSession, job: str, *params) -> str:
-    key = hashlib.md5("|".join(map(str, (job, *params))).encode()).hexdigest()[:16]
-    return f"{storage.checkpoint_dir(spark).rstrip('/')}/streams/{job}-{key}"
+    return f"{storage.checkpoint_dir(spark).rstrip('/')}/streams/{_key(job, *params)}"
+
+
+def _result_path(spark: SparkSession, job: str, *params) -> str:
+    """Default folder of a stream's result: one for each input and setting, as
+    its checkpoint has one, so that a table always belongs to its state."""
+    return storage.output_path(spark, f"streams/{_key(job, *params)}")
 
 
 def _run_complete(stream: DataFrame, write_batch, checkpoint: str) -> None:
@@ -86,8 +95,8 @@ def stream_latest_readings(
     spark: SparkSession, data_dir: str, country: str = C.DEFAULT_COUNTRY, table_path: str | None = None
 ) -> DataFrame:
     """Keep the newest reading per station and pollutant of one country up to
-    date as reading files arrive; the table is upserted by key each batch."""
-    path = table_path or storage.output_path(spark, f"stream_latest_readings_{country}")
+    date as reading files arrive; each batch of files replaces the table."""
+    path = table_path or _result_path(spark, "latest", data_dir, country)
     state = _latest_state(spark, data_dir, country).select("row.*")
     _run_complete(state, _overwrite(path), _checkpoint(spark, "latest", data_dir, country, path))
     return spark.read.schema(AIR_READINGS).parquet(path)
@@ -98,7 +107,7 @@ def stream_station_status(
 ) -> DataFrame:
     """Keep every station's PM2.5 rating current as reading files arrive;
     groups that no longer exist disappear from the table."""
-    path = table_path or storage.output_path(spark, f"stream_station_status_{country}")
+    path = table_path or _result_path(spark, "status", data_dir, country)
     state = _latest_state(spark, data_dir, country).select("row.*")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -112,7 +121,7 @@ def stream_hourly_pm25(spark: SparkSession, data_dir: str, table_path: str | Non
     """Hourly mean PM2.5 per country and station from the reading stream.
     Exact repeats count once however far apart they arrive, so the
     de-duplication state keeps every distinct counted row."""
-    path = table_path or storage.output_path(spark, "stream_hourly_pm25")
+    path = table_path or _result_path(spark, "hourly", data_dir)
     rows = read_stream(spark, data_dir, "air_readings", AIR_READINGS).where(
         (F.col("pollutant") == F.lit(C.PM25)) & F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") >= 0)
     )
@@ -146,7 +155,7 @@ def stream_clear_observation_counts(
 ) -> DataFrame:
     """Per-cell kept / clear / complete observation counts, kept current as
     pixel files arrive."""
-    path = table_path or storage.output_path(spark, "stream_clear_observation_counts")
+    path = table_path or _result_path(spark, "obs_counts", data_dir, aoi)
     counts = R.observation_counts(_stream_observations(spark, data_dir, aoi))
     _run_complete(counts, _overwrite(path), _checkpoint(spark, "obs_counts", data_dir, aoi, path))
     return spark.read.parquet(path)
@@ -158,7 +167,7 @@ def stream_feature_raster(
     """The feature raster, recomputed for every cell that receives an
     observation as pixel files arrive; the per-cell median state holds the
     cell's clear observations."""
-    path = table_path or storage.output_path(spark, "stream_feature_raster")
+    path = table_path or _result_path(spark, "feature_raster", data_dir, aoi)
     composite = R.per_cell_median(_stream_observations(spark, data_dir, aoi))
 
     def write(batch: DataFrame, batch_id: int) -> None:
