@@ -29,7 +29,7 @@ BLOCK = 1 << 20
 PLACES = np.uint64((1 << 21) - 1)
 
 #: The strings of an anchor in more places than this are gathered one by one,
-#: each with its own copies only.
+#: each with its own copies only, and by a digest instead of their bytes.
 CROWDED = 1_000
 
 
@@ -86,8 +86,6 @@ def anchored_stretches(docs: DataFrame) -> DataFrame:
 def repeated_strings(snippets: list[bytes]) -> list[np.ndarray]:
     """For each of several different snippets, in the order of their places,
     which of its strings of LENGTH bytes start earlier, there or before."""
-    if len(snippets) == 1:  # equal strings have their anchor at the same distance, so one anchor has no two
-        return [np.zeros(max(0, len(snippets[0]) - LENGTH + 1), bool)]
     text: list[int] = []
     begins = []
     for i, snippet in enumerate(snippets):
@@ -121,11 +119,15 @@ def _spans(key: int, start: int, repeated: np.ndarray) -> Iterator[dict[str, int
 
 def resolve(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated byte spans of snippets (anchor, place, snippet) that come sorted
-    by anchor and place. Holds the different snippets of one anchor at a time."""
+    by anchor and place. Holds the different snippets of one anchor at a time.
+
+    Within a snippet no string repeats, as equal strings have their anchor at the
+    same distance.
+    """
     anchor, first = None, {}
 
     def finish() -> Iterator[dict[str, int]]:
-        if first:
+        if len(first) > 1:
             for (_, key, start), repeated in zip(first.values(), repeated_strings(list(first)), strict=True):
                 yield from _spans(key, start, repeated)
 
@@ -136,8 +138,11 @@ def resolve(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out += finish()
                 anchor, first = a, {}
             place = (doc_id, key, start)
-            if first.setdefault(snippet, place) != place:
-                out.append({"doc_key": key, "first": start, "last": start + len(snippet) - 1})
+            original = first.get(snippet)
+            if original is None and not any(snippet in earlier for earlier in first):
+                first[snippet] = place
+            elif original != place:  # all its strings also start in an earlier snippet
+                out.append({"doc_key": key, "first": start, "last": start + max(len(snippet), LENGTH) - 1})
         yield pa.RecordBatch.from_pylist(out, SPANS)
     yield pa.RecordBatch.from_pylist(list(finish()), SPANS)
 
@@ -155,7 +160,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     pieces = cut.select("doc_id", "doc_key", "bytes", "s.anchor", crowded.alias("crowded"), F.explode(F.when(crowded, single).otherwise(whole)).alias("p"))
     snippet = F.substring("bytes", F.col("p.start") + 1, F.col("p.n") + LENGTH - 1)
     pieces = pieces.select("anchor", "crowded", "doc_id", "doc_key", F.col("p.start").alias("start"), snippet.alias("snippet"))
-    gathered = pieces.select(F.when(F.col("crowded"), F.xxhash64("anchor", "snippet")).otherwise(F.col("anchor")).alias("anchor"), *PLACE, "snippet")
+    digest = F.unhex(F.md5("snippet"))
+    key = F.when(F.col("crowded"), F.xxhash64(digest)).otherwise(F.col("anchor"))
+    gathered = pieces.select(key.alias("anchor"), *PLACE, F.when(F.col("crowded"), digest).otherwise(F.col("snippet")).alias("snippet"))
     return gathered.repartition("anchor").sortWithinPartitions("anchor", *PLACE).mapInArrow(resolve, "doc_key long, first long, last long")
 
 
