@@ -28,8 +28,9 @@ from terrasight.llm.common import read
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 
-#: Bounds of the per-worker caches: entries, and characters of a cached word.
-MAX_WORDS, MAX_PAIRS, MAX_CACHED_LENGTH = 400_000, 1_000_000, 40
+#: Bounds of the per-worker caches: words, pairs of one first piece, and
+#: characters of a cached word.
+MAX_WORDS, MAX_PAIRS, MAX_CACHED_LENGTH = 400_000, 2_000, 40
 
 #: Stands for the place before the first character.
 START = -1
@@ -85,24 +86,23 @@ class Codec:
         self.scores: dict[str, float] = {}
         self.ids: dict[str, int] = {}
         self.byte_ids = [0] * 256
-        self.surface = [""] * len(proto.pieces)
-        self.bytes: dict[int, int] = {}
+        self.surface = [b""] * len(proto.pieces)
         automaton = ahocorasick.Automaton()
         for i, p in enumerate(proto.pieces):
             if p.type == kinds.NORMAL:
                 self.scores[p.piece], self.ids[p.piece] = p.score, i
-                self.surface[i] = p.piece.replace(SPACE, " ")
+                self.surface[i] = p.piece.replace(SPACE, " ").encode("utf-8")
                 automaton.add_word(p.piece, (i, len(p.piece)))
             elif p.type == kinds.BYTE:
-                self.bytes[i] = int(p.piece[3:-1], 16)
-                self.byte_ids[self.bytes[i]] = i
+                value = int(p.piece[3:-1], 16)
+                self.surface[i], self.byte_ids[value] = bytes([value]), i
             elif p.type == kinds.UNKNOWN:
-                self.surface[i] = proto.trainer_spec.unk_surface
+                self.surface[i] = proto.trainer_spec.unk_surface.encode("utf-8")
         automaton.make_automaton()
         self.matches = automaton.iter
         cut = splitter(self.scores)
         self.cuts, self.split = cut is not None, cut or (lambda text: [text])
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: list[dict[int, bool]] = [{} for _ in range(len(proto.pieces) + 1)]
         self._words: dict[str, list[int]] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -148,11 +148,11 @@ class Codec:
                 before = last[end - size]
                 if before is None:
                     return self._mixed_ids(word)
-                known = fits.get((before, piece))
+                known = fits[before].get(piece)
                 if known is None:
-                    if len(fits) >= MAX_PAIRS:
-                        fits.clear()
-                    known = fits[before, piece] = self.compatible(before, piece)
+                    if len(fits[before]) >= MAX_PAIRS:
+                        fits[before].clear()
+                    known = fits[before][piece] = self.compatible(before, piece)
                 if known:
                     last[end] = piece
         ids, end = [], len(word) - 1
@@ -209,17 +209,7 @@ class Codec:
     def decode(self, ids: list[int]) -> str:
         """Text of `ids`: the space before the first word goes, control ids give
         nothing, and bytes that are not UTF-8 become replacement characters."""
-        surface = self.surface
-        if self.bytes.keys().isdisjoint(ids):
-            text = "".join([surface[i] for i in ids])
-        else:
-            out = bytearray()
-            for i in ids:
-                if i in self.bytes:
-                    out.append(self.bytes[i])
-                else:
-                    out += surface[i].encode("utf-8")
-            text = out.decode("utf-8", errors="replace")
+        text = b"".join([self.surface[i] for i in ids]).decode("utf-8", errors="replace")
         return text[1:] if text.startswith(" ") else text
 
 
