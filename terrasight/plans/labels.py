@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -236,9 +237,11 @@ FROM classified c LEFT JOIN land_classes k ON k.class_id = c.class_id GROUP BY c
 
 
 def _wkt_sql_patterns() -> str:
+    # this dialect's matcher never goes back, and has no possessive repeats
+    plain = {k: re.sub(r"([+*?])\+", r"\1", p) for k, p in G.WKT_PATTERNS.items()}
     return " OR ".join(
         f"(upper(regexp_extract(geometry, '^\\s*([A-Za-z]+)', 1)) = '{k}' AND regexp_matches(geometry, '{p}'))"
-        for k, p in G.WKT_PATTERNS.items()
+        for k, p in plain.items()
     )
 
 
