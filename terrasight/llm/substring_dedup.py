@@ -261,7 +261,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte spans (first, last) of each of `docs` (doc_key, doc_id, text) that
     are covered by strings of LENGTH bytes which also start earlier."""
     equal = Window.partitionBy("anchor", "digest").orderBy(*PLACE)
-    ranked = anchored_stretches(docs).withColumn("original", F.col("digest").isNotNull() & (F.rank().over(equal) == 1))
+    # one exchange by anchor serves both windows
+    ranked = anchored_stretches(docs).repartition("anchor").withColumn("original", F.col("digest").isNotNull() & (F.rank().over(equal) == 1))
     counted = ranked.withColumn("different", F.sum(F.col("original").cast("int")).over(Window.partitionBy("anchor")))
     wanted = counted.where("NOT original OR different > 1")
     mark = F.struct("start", "n", "at", F.when(F.col("original"), F.col("anchor")).alias("anchor"), (F.col("different") > CROWDED).alias("crowded"))
