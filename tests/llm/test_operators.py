@@ -146,6 +146,20 @@ def test_repeated_strings_go(docs):
     assert len(got) == docs.count()
 
 
+def test_repeated_strings_of_crowded_anchors(docs, monkeypatch):
+    expected = sorted(map(repr, substring_dedup.dedup_strings(docs).collect()))
+    monkeypatch.setattr(substring_dedup, "CROWDED", 1)
+    assert sorted(map(repr, substring_dedup.dedup_strings(docs).collect())) == expected
+
+
+def test_repeated_rows_are_no_copies_of_each_other(spark):
+    text = "".join(chr(97 + i * i % 23) + str(i) for i in range(80))
+    rows = [(1, text), (1, text), (2, "ß" + text), (None, None)]
+    got = substring_dedup.dedup_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    size = len(text)
+    assert sorted((r["doc_id"] or 0, r["n_removed"], bytes(r["kept"])) for r in got) == [(0, 0, b""), (1, 0, text.encode()), (1, 0, text.encode()), (2, size, "ß".encode())]
+
+
 def test_codec_equals_the_library():
     import sentencepiece
 
