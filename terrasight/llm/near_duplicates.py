@@ -6,8 +6,10 @@ to one coordinate of the signature, which keeps its earliest dart. Two documents
 agree in a coordinate with the chance of their weighted Jaccard similarity. One
 pass throws only about k log k darts, however many shingles there are.
 
-Coordinates are joined in bands. A bucket links its members to its most central
-one, never to each other, and every link is checked on the whole shingle sets.
+Coordinates are joined in bands. The members of a bucket are first compared with
+its most central one. Members that this leaves in different classes are compared
+with each other if they share what sets them apart from the central one, as all
+similar ones do. Every link is checked on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrasight.llm.common import let, read, saved
@@ -126,28 +128,65 @@ def text_id(text: Column) -> Column:
     return F.xxhash64(text, F.length(text))
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """Pairs (u, v) of `texts` (text_id, bands) worth comparing: in each bucket,
-    every member with the most central one and with the first one. A member is
-    central if its buckets hold many others, as an original among its edited
-    copies is. The pairs grow with the members of a bucket, not their square."""
+def bucket_centres(texts: DataFrame) -> DataFrame:
+    """Each text of `texts` (text_id, bands) with the most central member of each
+    of its buckets. A member is central if its buckets hold many others, as an
+    original among its edited copies is. The pairs grow with the members of a
+    bucket, not their square."""
     members = texts.select("text_id", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = members.join(sizes, "band")
     scores = shared.groupBy("text_id").agg(F.sum("n").alias("score"))
     scored = shared.select("text_id", "band").join(scores, "text_id")
-    middle = scored.groupBy("band").agg(F.max(F.struct("score", "text_id"))["text_id"].alias("centre"), F.min("text_id").alias("first"))
-    pairs = shared.select("text_id", "band").join(middle, "band").select("text_id", F.explode(F.array("centre", "first")).alias("other"))
-    return pairs.where("text_id != other").select(F.least("text_id", "other").alias("u"), F.greatest("text_id", "other").alias("v")).distinct()
+    middle = scored.groupBy("band").agg(F.max(F.struct("score", "text_id"))["text_id"].alias("centre"))
+    return shared.select("text_id", "band").join(middle, "band").where("text_id != centre").select("text_id", "centre").distinct()
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose shingle sets (text_id, shingles) are similar enough."""
-    mine = sets.select(F.col("text_id").alias("u"), F.col("shingles").alias("a"))
-    theirs = sets.select(F.col("text_id").alias("v"), F.col("shingles").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    counted = pairs.join(mine, "u").join(theirs, "v").select("u", "v", common.alias("common"), (F.size("a") + F.size("b")).alias("sizes"))
-    return counted.where(F.col("common") >= threshold * (F.col("sizes") - F.col("common"))).select("u", "v")
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """`pairs` (text_id, centre) with the shingle sets a and b of the two."""
+    mine = sets.select("text_id", F.col("shingles").alias("a"))
+    theirs = sets.select(F.col("text_id").alias("centre"), F.col("shingles").alias("b"))
+    return pairs.join(mine, "text_id").join(theirs, "centre")
+
+
+def measured(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """`pairs` with the sizes of both shingle sets, the shingles in common, and
+    whether the sets are similar enough."""
+    counted = with_sets(pairs, sets).select("text_id", "centre", F.size("a").alias("size"), F.size("b").alias("centre_size"), F.size(F.array_intersect("a", "b")).alias("common"))
+    return counted.withColumn("linked", F.col("common") >= threshold * (F.col("size") + F.col("centre_size") - F.col("common")))
+
+
+def pairs_beside_centres(centred: DataFrame, labels: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (text_id, centre) that can be similar enough among the texts
+    measured against one centre (`centred`), unless `labels` joins them already.
+
+    Let D(x) be the shingles that only one of x and the centre c has. Sets x and
+    y are similar enough if D(x) and D(y) share at least (e(x) + e(y)) / 2
+    shingles, where e(x) = |D(x)| - k |x| and k = (1 - threshold) / (1 + threshold).
+    A text is linked to c if e(x) <= k |c|. If e(x) + e(y) <= 0, both are linked
+    to c and so joined; all other pairs must share some of their differences. If
+    these are sorted, rarest first, a shared one stands so early in both that the
+    last ones need no look. So a crowd of texts that differ from their template
+    each in its own way makes no pairs.
+    """
+    k = (1 - threshold) / (1 + threshold)
+    joined = centred.join(labels.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
+    placed = joined.withColumn("excess", F.col("size") + F.col("centre_size") - 2 * F.col("common") - k * F.col("size"))
+    crowds = placed.groupBy("centre").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("excess").alias("least")).where("low < high")
+    # shingles shared at least with a text that is not linked to the centre, and with any
+    needed = lambda other: F.greatest(F.lit(1), F.ceil((F.col("excess") + other) / 2 - 1e-6))
+    asked = placed.join(crowds, "centre").select("text_id", "centre", "label", "linked", needed(k * F.col("centre_size")).alias("with_unlinked"), needed(F.col("least")).alias("with_any"))
+    differences = F.concat(F.array_except("a", "b"), F.array_except("b", "a"))
+    apart = saved(with_sets(asked, sets).select(*asked.columns, F.explode(differences).alias("shingle")))
+    shared = apart.groupBy("centre", "shingle").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    text = Window.partitionBy("centre", "text_id")
+    ranked = apart.join(shared.select("centre", "shingle", "n"), ["centre", "shingle"])
+    ranked = ranked.withColumn("left", F.count("*").over(text) - F.row_number().over(text.orderBy("n", "shingle")) + 1)
+    early = saved(ranked.where(F.col("left") >= F.when(F.col("linked"), F.col("with_unlinked")).otherwise(F.least("with_any", "with_unlinked"))))
+    kept = ["centre", "shingle", "text_id", "label", "linked", (F.col("left") >= F.col("with_unlinked")).alias("first")]
+    one, other = early.select(*kept).where("first").alias("x"), early.select(*kept).where("not linked").alias("y")
+    met = one.join(other, ["centre", "shingle"]).where("x.label != y.label and (x.linked or y.first)")
+    return met.select(F.least("x.text_id", "y.text_id").alias("text_id"), F.greatest("x.text_id", "y.text_id").alias("centre")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -163,13 +202,17 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", text_id(F.col("text")))
     signed = saved(rows.select("doc_id", "text_id", band_keys("text").alias("bands")))
     texts = signed.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    pairs = saved(candidate_links(texts))
-    ends = pairs.select(F.explode(F.array("u", "v")).alias("text_id")).distinct()
+    pairs = saved(bucket_centres(texts))
+    ends = pairs.select(F.explode(F.array("text_id", "centre")).alias("text_id")).distinct()
     compared = texts.join(ends, "text_id", "left_semi").select(F.struct("doc_id", "text_id").alias("chosen"))
     keyed = rows.select(F.struct("doc_id", "text_id").alias("key"), "text")
     chosen = keyed.join(compared, keyed["key"].eqNullSafe(compared["chosen"]), "left_semi")
     sets = saved(chosen.select("key.text_id", shingle_set("text").alias("shingles")).dropDuplicates(["text_id"]))
-    labels = component_labels(similar_pairs(pairs, sets, threshold))
+    centred = saved(measured(pairs, sets, threshold))
+    links = lambda found: found.where("linked").select(F.col("text_id").alias("u"), F.col("centre").alias("v"))
+    labels = component_labels(links(centred))
+    beside = measured(pairs_beside_centres(centred, labels, sets, threshold), sets, threshold)
+    labels = component_labels(labels.where("node != label").toDF("u", "v").unionByName(links(beside)))
     grouped = texts.select("text_id", "doc_id").join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
     grouped = grouped.withColumn("label", F.coalesce("label", "text_id"))
     first = grouped.groupBy("label").agg(F.min("doc_id").alias("class_id"))

@@ -183,6 +183,20 @@ def test_near_duplicates(docs):
     assert one.columns == docs.columns
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # pages are 0.79 similar to each other, but 0.82 to their twin
+    template, rows = prose(100, 880), []
+    for i in range(1, 81):
+        twin = i if i > 50 else (i + 1) // 2 * 2
+        rows.append((i, f"{template} {prose(1000 + twin, 20)} {prose(2000 + i, 100)}"))
+    pages = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(pages).collect()}
+    shingles = {i: {tuple(w[j : j + 5]) for j in range(len(w) - 4)} for i, text in rows for w in [text.split(" ")]}
+    similar = {i: [j for j in shingles if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j])] for i in shingles}
+    assert similar[2] == [1, 2] and similar[60] == [60]
+    assert got == {i: min(found) for i, found in similar.items()}
+
+
 @pytest.mark.parametrize("record, turns", [
     ('{"role": "user", "text": "hi"}', [("user", "hi")]),
     ('{"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": null}]}', [("user", "q"), ("assistant", "")]),
