@@ -2,8 +2,9 @@
 
 Repetitive text compresses far better than prose, and random or encoded text
 hardly at all. How well prose compresses depends on its length, so each length
-has its own band of allowed ratios. Whole documents and fixed chunks are both
-judged: a chunk shows repetition that a long document dilutes.
+has its own band of allowed ratios. Its lower limit lies just below the ratios of
+prose and above those of base64, which reach 1.33. Whole documents and fixed
+chunks are both judged: a chunk shows repetition that a long document dilutes.
 """
 
 from __future__ import annotations
@@ -30,18 +31,21 @@ class Bands:
 
     `whole`: (bytes from, lowest, highest) for documents of at least so many
     bytes; shorter ones than the first entry pass. `chunk`: the band of each
-    full chunk of `chunk_bytes`. A document fails if its own ratio is outside
-    its band, or those of more than `max_chunk_share` of its chunks are.
+    full chunk of `chunk_bytes`; a shorter last one has the band of a document
+    of its length. A document fails if its own ratio is outside its band, or if
+    chunks outside theirs hold more than `max_chunk_share` of its bytes.
     """
 
     whole: tuple[tuple[int, float, float], ...] = (
-        (256, 0.9, 2.1),
-        (1_024, 1.15, 2.4),
-        (4_096, 1.25, 2.55),
-        (16_384, 1.3, 2.7),
-        (65_536, 1.3, 2.9),
+        (256, 1.3, 2.1),
+        (512, 1.4, 2.1),
+        (1_024, 1.6, 2.4),
+        (2_048, 1.8, 2.4),
+        (4_096, 2.0, 2.55),
+        (16_384, 2.0, 2.7),
+        (65_536, 2.0, 2.9),
     )
-    chunk: tuple[float, float] = (1.15, 2.3)
+    chunk: tuple[float, float] = (1.75, 2.3)
     chunk_bytes: int = 2_048
     max_chunk_share: float = 0.25
     level: int = 3
@@ -94,18 +98,29 @@ class CompressionJudge:
     def ratio(self, data: bytes) -> float:
         return len(data) / len(self.compressor.compress(data))
 
+    def fits(self, ratio: float, size: int) -> bool:
+        """Whether a text of `size` bytes may have this ratio."""
+        band = next(((low, high) for least, low, high in reversed(self.bands.whole) if size >= least), None)
+        return band is None or band[0] <= ratio <= band[1]
+
     def __call__(self, text: str) -> tuple[float | None, float | None, bool]:
-        """Ratio of the whole text (null: empty), share of chunks outside their
-        band (null: no full chunk), and whether the text passes."""
+        """Ratio of the whole text (null: empty), share of its bytes in chunks
+        outside their band (null: no full chunk), and whether the text passes."""
         data, b = text.encode("utf-8"), self.bands
         if not data:
             return None, None, True
         ratio = self.ratio(data)
-        band = next(((low, high) for size, low, high in reversed(b.whole) if len(data) >= size), None)
-        passes = band is None or band[0] <= ratio <= band[1]
-        outside = [not b.chunk[0] <= self.ratio(data[i : i + b.chunk_bytes]) <= b.chunk[1] for i in range(0, len(data) - b.chunk_bytes + 1, b.chunk_bytes)]
-        share = sum(outside) / len(outside) if outside else None
-        return ratio, share, passes and (share is None or share <= b.max_chunk_share)
+        passes = self.fits(ratio, len(data))
+        if len(data) < b.chunk_bytes:
+            return ratio, None, passes
+        outside = 0
+        for i in range(0, len(data), b.chunk_bytes):
+            chunk = data[i : i + b.chunk_bytes]
+            of_chunk = self.ratio(chunk)
+            good = b.chunk[0] <= of_chunk <= b.chunk[1] if len(chunk) == b.chunk_bytes else self.fits(of_chunk, len(chunk))
+            outside += 0 if good else len(chunk)
+        share = outside / len(data)
+        return ratio, share, passes and share <= b.max_chunk_share
 
 
 STATISTICS = (

@@ -6,6 +6,7 @@ turn-imitating ones.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -87,6 +88,17 @@ def test_quality_keeps_prose_and_rejects_repetition(docs):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_quality_rejects_encoded_text():
+    # random bytes in base64, made up for the test
+    judge, r = quality.CompressionJudge(quality.Bands()), random.Random(4)
+    encoded = lambda lines: "\n".join(base64.b64encode(r.randbytes(57)).decode() for _ in range(lines))
+    for lines in (4, 8, 14, 27, 50, 60, 250, 900):
+        assert not judge(encoded(lines))[2]
+    good = prose(11, 480)[:2048]
+    assert judge(good)[1:] == (0, True)
+    assert judge(good + encoded(20))[1] > 0.25
+
+
 @given(st.lists(st.sampled_from("abc"), max_size=30))
 def test_repeated_words(words):
     windows = Counter(zip(words, words[1:], words[2:], strict=False))
