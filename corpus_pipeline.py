@@ -2,7 +2,8 @@
 benchmark text, tokens.
 
 Each stage takes the documents that the one before it kept, as they were written,
-and returns documents with the same columns; the last returns their token ids.
+and returns documents with the same columns; the last returns their token ids
+and the text decoded from these.
 """
 
 from __future__ import annotations
@@ -39,8 +40,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each remaining document."""
-    return docs.select("doc_id", sentencepiece_codec.encode("text").alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Token ids of each remaining document, the text decoded from them, and
+    whether that is the document's own text. Null counts as the empty text."""
+    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("source_text"), sentencepiece_codec.encode("text").alias("ids"))
+    decoded = encoded.withColumn("text", sentencepiece_codec.decode("ids"))
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "text", (F.col("text") == F.col("source_text")).alias("intact"))
 
 
 STAGES = [

@@ -18,6 +18,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from terrasight.llm import (
     chat_format,
     decontamination,
@@ -187,6 +188,12 @@ def test_codec_equals_the_library():
         assert codec.decode(ids) == library.decode(ids)
 
 
+def test_tokens_are_decoded_again(spark, docs):
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    for r in corpus_pipeline.tokenize(spark, docs, "").collect():
+        assert (r["text"], r["intact"], r["n_tokens"]) == (texts[r["doc_id"]], True, len(r["ids"]))
+
+
 def test_near_duplicates(docs):
     classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert classes == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 9, 10: 10, 11: 11, 12: 12}
