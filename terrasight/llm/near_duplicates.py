@@ -26,6 +26,10 @@ from terrasight.operators.components import component_labels
 
 SHINGLE = 5
 BANDS, ROWS = 20, 4
+#: If more texts share a difference, they are compared with one of them first.
+CROWD = 20
+#: Words whose shingles are hashed at once, which takes about 60 MB.
+PIECE = 250_000
 SPACES = r"[\x20\x09-\x0D]+"
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -39,12 +43,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, sets: int, k: int) -> np.ndarray:
-    """Signature of each of `sets` weighted sets: k numbers that name the
-    earliest dart of each coordinate.
+def earliest_darts(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, sets: int, k: int) -> np.ndarray:
+    """The earliest dart of each of k coordinates, for each of `sets` weighted sets:
+    its time in the upper half of the number, its name in the lower one. The
+    darts of a union of sets are the least of theirs.
 
     Element i has the hash `elements[i]` and the whole-numbered weight
-    `weights[i]` in set `owner[i]`. Sets without elements get zeros.
+    `weights[i]` in set `owner[i]`. Sets without elements get the greatest number.
     """
     unit = np.repeat(np.arange(len(elements)), weights)
     number = np.arange(len(unit)) - np.repeat(np.cumsum(weights) - weights, weights)
@@ -69,8 +74,7 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray
             np.minimum.at(best, place, early | (dart >> np.uint64(32)))
         left &= (best.reshape(sets, k) == empty).any(axis=1)
         until = np.where(left, until * 2, until)
-    names = best.reshape(sets, k) & np.uint64(0xFFFFFFFF)
-    return np.where((total > 0)[:, None], names, np.uint64(0))
+    return best.reshape(sets, k)
 
 
 def word_hashes(text: Column | str) -> Column:
@@ -100,16 +104,42 @@ def weighted_shingles(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray,
     return pairs[1][new], np.diff(np.append(starts, pairs.shape[1])), pairs[0][new].astype(np.int64)
 
 
+def word_pieces(sizes: list[int]) -> Iterator[list[tuple[int, int, int]]]:
+    """Groups of (text, from word, to word) that cover all shingles of texts with
+    so many words, in order. A group has at most PIECE words; a longer text is cut
+    into pieces that overlap by a shingle less one word."""
+    group, words = [], 0
+    for text, size in enumerate(sizes):
+        for start in range(0, max(size - SHINGLE + 1, 1), PIECE - SHINGLE + 1):
+            end = min(start + PIECE, size)
+            if group and words + end - start > PIECE:
+                yield group
+                group, words = [], 0
+            group.append((text, start, end))
+            words += end - start
+    if group:
+        yield group
+
+
+def signatures(words: list[np.ndarray]) -> np.ndarray:
+    """Names of the earliest darts of each text, given as word hashes. Every
+    distinct shingle weighs one, as the similarity is that of sets."""
+    best = np.full((len(words), BANDS * ROWS), 0xFFFFFFFFFFFFFFFF, np.uint64)
+    for group in word_pieces([len(w) for w in words]):
+        elements, _, owner = weighted_shingles([words[text][start:end] for text, start, end in group])
+        darts = earliest_darts(elements, np.ones(len(elements), np.int64), owner, len(group), BANDS * ROWS)
+        np.minimum.at(best, [text for text, _, _ in group], darts)
+    return best & np.uint64(0xFFFFFFFF)
+
+
 def band_keys(text: Column | str) -> Column:
-    """Band hashes of each text; none for texts without words. Every distinct
-    shingle weighs one, as the similarity is that of sets."""
+    """Band hashes of each text; none for texts without words."""
 
     @F.pandas_udf("array<bigint>")
     def bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             words = [w if w is not None else np.empty(0, np.int64) for w in batch]
-            elements, _, owner = weighted_shingles(words)
-            signature = dart_signatures(elements, np.ones(len(elements), np.int64), owner, len(words), BANDS * ROWS)
+            signature = signatures(words)
             keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(words), 1))
             for row in range(ROWS):
                 keys = mix(keys ^ mix(signature[:, row::ROWS]))
@@ -156,9 +186,10 @@ def measured(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return counted.withColumn("linked", F.col("common") >= threshold * (F.col("size") + F.col("centre_size") - F.col("common")))
 
 
-def pairs_beside_centres(centred: DataFrame, labels: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs (text_id, centre) that can be similar enough among the texts
-    measured against one centre (`centred`), unless `labels` joins them already.
+def sharing_differences(centred: DataFrame, labels: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Rows (centre, shingle, text_id, label, linked, first) such that any two
+    texts measured against one centre (`centred`) that can be similar enough,
+    and that `labels` doesn't join already, have a row for the same shingle.
 
     Let D(x) be the shingles that only one of x and the centre c has. Sets x and
     y are similar enough if D(x) and D(y) share at least (e(x) + e(y)) / 2
@@ -183,8 +214,20 @@ def pairs_beside_centres(centred: DataFrame, labels: DataFrame, sets: DataFrame,
     ranked = apart.join(shared.select("centre", "shingle", "n"), ["centre", "shingle"])
     ranked = ranked.withColumn("left", F.count("*").over(text) - F.row_number().over(text.orderBy("n", "shingle")) + 1)
     early = saved(ranked.where(F.col("left") >= F.when(F.col("linked"), F.col("with_unlinked")).otherwise(F.least("with_any", "with_unlinked"))))
-    kept = ["centre", "shingle", "text_id", "label", "linked", (F.col("left") >= F.col("with_unlinked")).alias("first")]
-    one, other = early.select(*kept).where("first").alias("x"), early.select(*kept).where("not linked").alias("y")
+    return early.select("centre", "shingle", "text_id", "label", "linked", (F.col("left") >= F.col("with_unlinked")).alias("first"))
+
+
+def pairs_with_first(shared: DataFrame) -> DataFrame:
+    """Each text of `shared` with one text of another label for each shingle that
+    it has a row for: as many pairs as rows at most."""
+    first = shared.groupBy("centre", "shingle").agg(F.min(F.struct("label", "text_id")).alias("other"))
+    met = shared.join(first, ["centre", "shingle"]).where("label != other.label")
+    return met.select(F.least("text_id", "other.text_id").alias("text_id"), F.greatest("text_id", "other.text_id").alias("centre")).distinct()
+
+
+def pairs_apart(shared: DataFrame) -> DataFrame:
+    """All pairs of `shared` whose labels differ."""
+    one, other = shared.where("first").alias("x"), shared.where("not linked").alias("y")
     met = one.join(other, ["centre", "shingle"]).where("x.label != y.label and (x.linked or y.first)")
     return met.select(F.least("x.text_id", "y.text_id").alias("text_id"), F.greatest("x.text_id", "y.text_id").alias("centre")).distinct()
 
@@ -211,8 +254,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     centred = saved(measured(pairs, sets, threshold))
     links = lambda found: found.where("linked").select(F.col("text_id").alias("u"), F.col("centre").alias("v"))
     labels = component_labels(links(centred))
-    beside = measured(pairs_beside_centres(centred, labels, sets, threshold), sets, threshold)
-    labels = component_labels(labels.where("node != label").toDF("u", "v").unionByName(links(beside)))
+    shared = sharing_differences(centred, labels, sets, threshold)
+    joined = lambda labels, pairs: component_labels(labels.where("node != label").toDF("u", "v").unionByName(links(measured(pairs, sets, threshold))))
+    crowds = shared.groupBy("centre", "shingle").agg(F.count("*").alias("n"))
+    if not crowds.where(F.col("n") > CROWD).isEmpty():
+        # most of a crowd is alike: one text joins it, and only those still apart make pairs
+        labels = joined(labels, pairs_with_first(shared))
+        new = labels.select(F.col("node").alias("text_id"), F.col("label").alias("new"))
+        shared = saved(shared.join(new, "text_id", "left").withColumn("label", F.coalesce("new", "label")).drop("new"))
+    labels = joined(labels, pairs_apart(shared))
     grouped = texts.select("text_id", "doc_id").join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
     grouped = grouped.withColumn("label", F.coalesce("label", "text_id"))
     first = grouped.groupBy("label").agg(F.min("doc_id").alias("class_id"))
