@@ -3,8 +3,12 @@
 Repetitive text compresses far better than prose, and random or encoded text
 hardly at all. How well prose compresses depends on its length, so each length
 has its own band of allowed ratios. Its lower limit lies just below the ratios of
-prose and above those of base64, which reach 1.33. Whole documents and fixed
-chunks are both judged: a chunk shows repetition that a long document dilutes.
+prose and above those of base64, which reach 1.33; its upper one above those of
+manuals and licences, which repeat their terms. Whole documents and fixed chunks
+are both judged: a chunk shows repetition that a long document dilutes.
+
+What is compressed has one byte for each letter of an alphabet, whichever it is, so
+that one set of limits holds for Latin, Cyrillic and Devanagari alike.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,19 +38,22 @@ class Bands:
     bytes; shorter ones than the first entry pass. `chunk`: the band of each
     full chunk of `chunk_bytes`; a shorter last one has the band of a document
     of its length. A document fails if its own ratio is outside its band, or if
-    chunks outside theirs hold more than `max_chunk_share` of its bytes.
+    chunks outside theirs hold more than `max_chunk_share` of its bytes. Scripts
+    with thousands of signs compress less; texts that are mostly written in one
+    have the lower limit `many_signs_lowest` at every length.
     """
 
     whole: tuple[tuple[int, float, float], ...] = (
-        (256, 1.3, 2.1),
-        (512, 1.4, 2.1),
-        (1_024, 1.6, 2.4),
-        (2_048, 1.8, 2.4),
-        (4_096, 2.0, 2.55),
-        (16_384, 2.0, 2.7),
-        (65_536, 2.0, 2.9),
+        (256, 1.34, 2.3),
+        (512, 1.4, 2.5),
+        (1_024, 1.6, 2.8),
+        (2_048, 1.75, 3.4),
+        (4_096, 1.9, 4.5),
+        (16_384, 1.9, 5.0),
+        (65_536, 1.9, 6.0),
     )
-    chunk: tuple[float, float] = (1.75, 2.3)
+    chunk: tuple[float, float] = (1.65, 3.5)
+    many_signs_lowest: float = 1.34
     chunk_bytes: int = 2_048
     max_chunk_share: float = 0.25
     level: int = 3
@@ -88,6 +96,20 @@ def word_statistics(text: str) -> tuple[int, int, int, int, int]:
     )
 
 
+FIRST_OF_MANY_SIGNS = 0x2E80  # Chinese, Japanese and Korean signs follow
+
+
+def even_bytes(text: str) -> tuple[bytes, bool]:
+    """`text` with one byte for each letter of an alphabet and UTF-8 for other
+    signs, and whether most of its characters are signs of scripts with thousands."""
+    if text.isascii():
+        return text.encode(), False
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    if 2 * np.count_nonzero(points >= FIRST_OF_MANY_SIGNS) > len(points):
+        return text.encode("utf-8", "replace"), True
+    return np.where(points < 128, points, 128 | (points & 127)).astype(np.uint8).tobytes(), False
+
+
 class CompressionJudge:
     """Compression ratios of a text and the verdict of the bands on them."""
 
@@ -98,26 +120,27 @@ class CompressionJudge:
     def ratio(self, data: bytes) -> float:
         return len(data) / len(self.compressor.compress(data))
 
-    def fits(self, ratio: float, size: int) -> bool:
+    def fits(self, ratio: float, size: int, many_signs: bool = False) -> bool:
         """Whether a text of `size` bytes may have this ratio."""
         band = next(((low, high) for least, low, high in reversed(self.bands.whole) if size >= least), None)
-        return band is None or band[0] <= ratio <= band[1]
+        return band is None or (self.bands.many_signs_lowest if many_signs else band[0]) <= ratio <= band[1]
 
     def __call__(self, text: str) -> tuple[float | None, float | None, bool]:
         """Ratio of the whole text (null: empty), share of its bytes in chunks
         outside their band (null: no full chunk), and whether the text passes."""
-        data, b = text.encode("utf-8"), self.bands
+        (data, many_signs), b = even_bytes(text), self.bands
         if not data:
             return None, None, True
         ratio = self.ratio(data)
-        passes = self.fits(ratio, len(data))
+        passes = self.fits(ratio, len(data), many_signs)
         if len(data) < b.chunk_bytes:
             return ratio, None, passes
         outside = 0
         for i in range(0, len(data), b.chunk_bytes):
             chunk = data[i : i + b.chunk_bytes]
             of_chunk = self.ratio(chunk)
-            good = b.chunk[0] <= of_chunk <= b.chunk[1] if len(chunk) == b.chunk_bytes else self.fits(of_chunk, len(chunk))
+            lowest = b.many_signs_lowest if many_signs else b.chunk[0]
+            good = lowest <= of_chunk <= b.chunk[1] if len(chunk) == b.chunk_bytes else self.fits(of_chunk, len(chunk), many_signs)
             outside += 0 if good else len(chunk)
         share = outside / len(data)
         return ratio, share, passes and share <= b.max_chunk_share
