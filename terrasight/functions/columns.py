@@ -96,13 +96,13 @@ def normalized_difference(a: Column, b: Column) -> Column:
 
 
 def evi(blue: Column, red: Column, nir: Column) -> Column:
-    """Enhanced vegetation index 2.5 * (NIR - RED) / (NIR + 6 RED - 7.5 BLUE + 1)
+    """Enhanced vegetation index 2.5 * ((NIR - RED) / (NIR + 6 RED - 7.5 BLUE + 1))
     over reflectance; NULL in gives NULL, a zero denominator gives 0."""
     den = nir + F.lit(6.0) * red - F.lit(7.5) * blue + F.lit(1.0)
     return (
         F.when(blue.isNull() | red.isNull() | nir.isNull(), F.lit(None).cast("double"))
         .when(den == 0, F.lit(0.0))
-        .otherwise(F.lit(2.5) * (nir - red) / den)
+        .otherwise(F.lit(2.5) * ((nir - red) / den))
     )
 
 

@@ -71,8 +71,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
     return both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("label"))
 
 
-def connected_components(cells: DataFrame) -> DataFrame:
-    """Patches of (px, py, class_id) cells: seed cell, class, size and bounds.
+def patch_cells(cells: DataFrame) -> DataFrame:
+    """Each of the (px, py, class_id) cells with the `label` of its patch.
 
     Cells are first merged into horizontal runs (consecutive px of one class
     within a raster row), using a window over each row, so the iterative
@@ -94,15 +94,26 @@ def connected_components(cells: DataFrame) -> DataFrame:
         .select(F.col("node").alias("u"), "v")
     )
     labels = component_labels(edges)
-    labelled = nodes.join(labels, "node", "left").withColumn("label", F.coalesce(F.col("label"), F.col("node")))
-    patches = labelled.groupBy("label").agg(
+    return nodes.join(labels, "node", "left").select("px", "py", "class_id", F.coalesce("label", "node").alias("label"))
+
+
+def seed_cell(label):
+    """px and py of the cell that gives a patch its label: of those with the
+    smallest py, the one with the smallest px."""
+    py = (F.floor(label / F.lit(_SHIFT)) - F.lit(_OFFSET)).cast("int")
+    px = (F.pmod(label, F.lit(_SHIFT)) - F.lit(_OFFSET)).cast("int")
+    return px, py
+
+
+def connected_components(cells: DataFrame) -> DataFrame:
+    """Patches of (px, py, class_id) cells: seed cell, class, size and bounds."""
+    patches = patch_cells(cells).groupBy("label").agg(
         F.first("class_id").alias("class_id"),
         F.count(F.lit(1)).alias("n_cells"),
         F.min("px").alias("min_px"), F.max("px").alias("max_px"),
         F.min("py").alias("min_py"), F.max("py").alias("max_py"),
     )
-    seed_py = (F.floor(F.col("label") / F.lit(_SHIFT)) - F.lit(_OFFSET)).cast("int")
-    seed_px = (F.pmod(F.col("label"), F.lit(_SHIFT)) - F.lit(_OFFSET)).cast("int")
+    seed_px, seed_py = seed_cell(F.col("label"))
     return patches.select(
         seed_px.alias("seed_px"), seed_py.alias("seed_py"), "class_id", "n_cells", "min_px", "max_px", "min_py", "max_py"
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,6 +185,35 @@ def station_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean PM2.5 per country and station, exact repeats counted once."""
+    value = F.col("value")
+    rows = air_readings(spark, data_dir).where((F.col("pollutant") == F.lit(C.PM25)) & value.isNotNull() & ~F.isnan(value) & (value >= 0))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    return rows.distinct().groupBy("country", "location", hour.alias("hour")).agg(F.avg("value").alias("mean_pm25"))
+
+
+def pm25_episodes(spark: SparkSession, data_dir: str, max_gap_hours: int = 24, above: float = C.PM25_BANDS[2][0]) -> DataFrame:
+    """Spells of bad air per country and station: bad hours with no other measured
+    hour between them and at most `max_gap_hours` from one to the next.
+
+    A station has at most 8,784 hours a year however often it reports, so its
+    hours are ordered in one task; means are computed before, from parts.
+    """
+    close = 1e-9  # means this near to a bound are equal to it
+    station = Window.partitionBy("country", "location").orderBy("hour")
+    bad = F.col("mean_pm25") > above + close
+    hours = hourly_pm25(spark, data_dir).withColumn("bad", bad).withColumns({"before": F.lag("hour").over(station), "bad_before": F.lag("bad").over(station)})
+    gap = F.unix_seconds("hour") - F.unix_seconds("before")
+    begins = F.when(F.col("bad_before") & (gap <= max_gap_hours * 3600), 0).otherwise(1)
+    spells = hours.where("bad").withColumn("spell", F.sum(begins).over(station))
+    found = spells.groupBy("country", "location", "spell").agg(
+        F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"), F.count(F.lit(1)).alias("n_hours"), F.max("mean_pm25").alias("peak_pm25")
+    )
+    label = pm25_band(F.col("peak_pm25") - close)["label"]
+    return found.select("country", "location", "first_hour", "last_hour", "n_hours", "peak_pm25", label.alias("label"))
+
+
 # --- reference SQL (DuckDB dialect) over the input tables as views -------------
 
 _LATEST_TH = """
@@ -308,3 +337,20 @@ AIR_QUALITY_SNAPSHOT_SQL = f"""WITH {_LATEST_TH}, status AS ({STATION_STATUS_SQL
 SELECT s.location, s.city, s.latitude, s.longitude, s.pm25, s.has_pm25, s.color, s.label,
   s.location || ' (' || s.label || ')' AS tooltip, p.popup, p.n_readings
 FROM status s JOIN popups p USING (location, city, latitude, longitude)"""
+
+PM25_EPISODES_SQL = """WITH hourly AS (
+  SELECT country, location, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour, avg(value) AS mean_pm25
+  FROM (SELECT DISTINCT * FROM air_readings
+        WHERE pollutant = 'pm25' AND value IS NOT NULL AND NOT isnan(value::VARCHAR::DOUBLE) AND value >= 0)
+  GROUP BY ALL),
+marked AS (
+  SELECT *, mean_pm25 > 55.4 + 1e-9 AS bad, lag(hour) OVER w AS before, lag(mean_pm25) OVER w > 55.4 + 1e-9 AS bad_before
+  FROM hourly WINDOW w AS (PARTITION BY country, location ORDER BY hour)),
+spells AS (
+  SELECT *, sum(CASE WHEN bad_before AND hour - before <= INTERVAL 24 HOUR THEN 0 ELSE 1 END)
+    OVER (PARTITION BY country, location ORDER BY hour) AS spell FROM marked WHERE bad)
+SELECT country, location, min(hour) AS first_hour, max(hour) AS last_hour, count(*)::BIGINT AS n_hours,
+  max(mean_pm25) AS peak_pm25,
+  CASE WHEN max(mean_pm25) <= 150.4 + 1e-9 THEN 'Unhealthy' WHEN max(mean_pm25) <= 250.4 + 1e-9 THEN 'Very Unhealthy'
+       ELSE 'Hazardous' END AS label
+FROM spells GROUP BY country, location, spell"""

@@ -13,7 +13,8 @@ from terrasight.config import Box
 from terrasight.functions.columns import tile_columns
 from terrasight.operators import forest as RF
 from terrasight.operators import raster as R
-from terrasight.operators.components import connected_components
+from terrasight.operators.components import connected_components, patch_cells, seed_cell
+from terrasight.operators.outlines import patch_polygons
 from terrasight.plans.labels import build_label_points, label_point_markers, tile_boxes
 from terrasight.plans.raster import build_feature_raster, build_points_to_cells, cell_size
 from terrasight.sources import storage
@@ -76,14 +77,17 @@ def class_palette(spark: SparkSession, data_dir: str, version: str = C.MODEL_VER
     return classify_raster(spark, data_dir, version).join(classes, "class_id", "left").select("px", "py", "class_id", "color")
 
 
+def cell_area_km2(py, d: float):
+    """Area on the sphere of a grid cell of `d` degrees in row `py`."""
+    size = F.lit(d)
+    north, south = F.radians(F.lit(C.GRID_Y0) - py * size), F.radians(F.lit(C.GRID_Y0) - (py + 1) * size)
+    return F.lit(C.EARTH_RADIUS_KM ** 2) * F.radians(size) * (F.sin(north) - F.sin(south))
+
+
 def land_use_area(spark: SparkSession, data_dir: str, version: str = C.MODEL_VERSION, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
     """Cell count, spherical area and share of each class in the map."""
     m = build_land_use_map(spark, data_dir, version, aoi)
-    d = F.lit(cell_size(spark, data_dir, aoi))
-    d_rad = F.radians(d)
-    lat_n = F.radians(F.lit(C.GRID_Y0) - F.col("py") * d)
-    lat_s = F.radians(F.lit(C.GRID_Y0) - (F.col("py") + 1) * d)
-    area = F.lit(C.EARTH_RADIUS_KM ** 2) * d_rad * (F.sin(lat_n) - F.sin(lat_s))
+    area = cell_area_km2(F.col("py"), cell_size(spark, data_dir, aoi))
     per_class = m.groupBy("class_id").agg(
         F.first("class_name", ignorenulls=True).alias("class_name"),
         F.count(F.lit(1)).alias("n_cells"),
@@ -184,6 +188,39 @@ def class_patches(spark: SparkSession, data_dir: str, version: str = C.MODEL_VER
     return connected_components(cells)
 
 
+def land_use_polygons(spark: SparkSession, data_dir: str, version: str = C.MODEL_VERSION, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
+    """One polygon for each connected patch of the class map, to be loaded as a
+    vector layer, with its class, cells and the cell sides on its outline."""
+    storage.checkpoint_dir(spark)
+    mapped = _classified(spark, data_dir, version, aoi).where(F.col("class_id").isNotNull())
+    cells = patch_cells(mapped.select("px", "py", "class_id")).checkpoint()
+    d = F.lit(cell_size(spark, data_dir, aoi))
+    outlines = patch_polygons(cells, F.lit(C.GRID_X0) + F.col("x") * d, F.lit(C.GRID_Y0) - F.col("y") * d)
+    patches = cells.groupBy("label").agg(F.first("class_id").alias("class_id"), F.count(F.lit(1)).alias("n_cells"))
+    names = F.broadcast(land_classes(spark, data_dir).select("class_id", "class_name"))
+    seed_px, seed_py = seed_cell(F.col("label"))
+    return patches.join(outlines, "label").join(names, "class_id", "left").select(
+        seed_px.alias("seed_px"), seed_py.alias("seed_py"), "class_id", "class_name", "n_cells", "n_sides", "geometry"
+    )
+
+
+def land_use_change(
+    spark: SparkSession, data_dir: str, version: str = C.MODEL_VERSION,
+    earlier: tuple[dt.date, dt.date] = (dt.date(2023, 1, 1), dt.date(2023, 7, 1)),
+    later: tuple[dt.date, dt.date] = (dt.date(2023, 7, 1), dt.date(2023, 12, 31)), aoi: Box = C.DEFAULT_AOI,
+) -> DataFrame:
+    """Cells and area for each pair of classes that a cell has in two periods, each
+    classified from its own imagery. Ends of periods are exclusive."""
+    score = RF.load_scorer(rf_model_trees(spark, data_dir), version)
+
+    def mapped(period: tuple[dt.date, dt.date], name: str) -> DataFrame:
+        raster = build_feature_raster(spark, data_dir, aoi, start=period[0], end=period[1])
+        return RF.classify(raster, score, out=name).select("px", "py", name)
+
+    d = cell_size(spark, data_dir, aoi)
+    both = mapped(earlier, "class_from").join(mapped(later, "class_to"), ["px", "py"], "full")
+    return both.groupBy("class_from", "class_to").agg(F.count(F.lit(1)).alias("n_cells"), F.sum(cell_area_km2(F.col("py"), d)).alias("area_km2"))
+
 
 # --- reference SQL (DuckDB dialect) over the input tables as views -------------
 

@@ -344,7 +344,7 @@ def _nd_sql(a: str, b: str) -> str:
 
 _EVI_SQL = ("CASE WHEN r2 IS NULL OR r4 IS NULL OR r8 IS NULL THEN NULL "
             "WHEN r8 + 6.0 * r4 - 7.5 * r2 + 1.0 = 0 THEN 0.0 "
-            "ELSE 2.5 * (r8 - r4) / (r8 + 6.0 * r4 - 7.5 * r2 + 1.0) END")
+            "ELSE 2.5 * ((r8 - r4) / (r8 + 6.0 * r4 - 7.5 * r2 + 1.0)) END")
 
 MONTHLY_COMPOSITES_SQL = f"""WITH {_AOI_OBS}
 SELECT date_trunc('month', acquired)::DATE AS month, px, py, count(*)::BIGINT AS n_obs,

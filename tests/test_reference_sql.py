@@ -18,6 +18,7 @@ CASES = [
     ("pm25_reading_bands", air_quality.pm25_reading_bands, air_quality.PM25_READING_BANDS_SQL),
     ("latest_pollutants_wide", air_quality.latest_pollutants_wide, air_quality.LATEST_POLLUTANTS_WIDE_SQL),
     ("stations_per_band", air_quality.stations_per_band, air_quality.STATIONS_PER_BAND_SQL),
+    ("pm25_episodes", air_quality.pm25_episodes, air_quality.PM25_EPISODES_SQL),
     ("readings_ingest", air_quality.readings_ingest, air_quality.READINGS_INGEST_SQL),
     ("tag_pivot", labels.tag_pivot, labels.TAG_PIVOT_SQL),
     ("geometry_ingest", labels.geometry_ingest, labels.GEOMETRY_INGEST_SQL),
