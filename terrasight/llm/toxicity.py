@@ -78,19 +78,25 @@ def text_features(text: str, lexicons: list[Lexicon]) -> list[float]:
     you: list[int] = []
     hits: list[list[int]] = [[] for _ in lexicons]
     distinct: set[str] = set()
+    heads = frozenset().union(*(lexicon.heads for lexicon in lexicons))
     for piece in pieces(text):
-        lower = piece.lower()
-        words = WORDS.findall(lower)
-        known = set(words)
+        words: list[str] = []
+        for token in piece.lower().split():
+            if token.isalpha():
+                words.append(token)
+                continue
+            parts = WORDS.findall(token)
+            words += parts
+            if len(parts) > 1 and (odd := DISGUISED.findall(token)):
+                disguised += len(odd)
+                hidden += sum(w.translate(LETTER_FOR) in lexicon for w in odd for lexicon in lexicons)
+        maybe = [w for w in set(words) if w[: STEMS[0]] in heads]
         for own, lexicon in zip(hits, lexicons, strict=True):
-            if here := {w for w in known if w in lexicon}:
+            if here := {w for w in maybe if w in lexicon}:
                 own += [n + i for i, w in enumerate(words) if w in here]
                 distinct |= here
         if hits[0] or hits[-1]:
             you += [n + i for i, w in enumerate(words) if w in YOU_SET]
-        odd = DISGUISED.findall(lower)
-        disguised += len(odd)
-        hidden += sum(w.translate(LETTER_FOR) in lexicon for w in odd for lexicon in lexicons)
         n += len(words)
         chars += len(piece)
         capitals += len(CAPITALS.findall(piece))
@@ -120,7 +126,7 @@ def features(text: Column | str, learnt: frozenset[str]) -> Column:
     return array_to_vector(count(text))
 
 
-def learnt_lexicon(labelled: DataFrame, most: int = 500, least_contexts: int = 4, times: float = 20.0) -> frozenset[str]:
+def learnt_lexicon(labelled: DataFrame, most: int = 500, least_contexts: int = 6, times: float = 20.0) -> frozenset[str]:
     """Up to `most` words and stems of `labelled` (text, label) that stand in toxic
     texts at least `times` as often as in others. They count once for each word that
     they follow, so what many copies of one text repeat doesn't get in."""
@@ -165,15 +171,14 @@ def fit(labelled: DataFrame, most_rows: int = MOST_ROWS) -> ToxicityModel:
     than `most_rows` rows, those with the least hash of their text are taken."""
     rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")).where("label in (0, 1)")
     rows = rows.withColumn("key", F.xxhash64("text", "label")).dropDuplicates(["key"])
-    rows = saved(rows.orderBy("key").limit(most_rows))
+    rows = saved(rows.orderBy("key").limit(most_rows).repartition(16, "key"))
     share = rows.agg(F.coalesce(F.avg("label"), F.lit(0.0)).alias("share")).first()["share"]
     if share in (0.0, 1.0):
         return ToxicityModel(frozenset(), None, None, share)
     # the scale is learnt on rows that neither the lexicon nor the trees have seen
-    place = F.row_number().over(Window.partitionBy("label").orderBy("key")) % 4
-    rows = saved(rows.withColumn("part", place))
+    rows = rows.withColumn("part", F.pmod("key", F.lit(4)))
     lexicon = learnt_lexicon(rows.where("part != 0"))
-    counted = saved(rows.select("key", F.col("label").cast("double").alias("label"), "part", features("text", lexicon).alias("features")).coalesce(4))
+    counted = saved(rows.select("key", F.col("label").cast("double").alias("label"), "part", features("text", lexicon).alias("features")))
     model = GBTClassifier(maxIter=30, maxDepth=3, stepSize=0.2, seed=7)
     known = counted.where("part != 0")
     trees = model.fit(known if known.select("label").distinct().count() == 2 else counted)
