@@ -296,6 +296,33 @@ def train_and_evaluate(
     return result
 
 
+def spatial_cross_validation(
+    spark: SparkSession, data_dir: str, folds: int = 5, num_trees: int = C.NUM_TREES, seed: int = C.SEED, aoi: Box = C.DEFAULT_AOI
+) -> DataFrame:
+    """Accuracy and kappa of the forest on ground that it has not seen: whole
+    pixel cells are dealt to folds by a hash, and each fold is classified by a
+    forest trained on the others. Both are NULL if the others have no rows."""
+    storage.checkpoint_dir(spark)
+    cells = build_points_to_cells(spark, data_dir, build_label_points(spark, data_dir, aoi), aoi).checkpoint()
+    raster = build_feature_raster(spark, data_dir, aoi, cells=cells).select("px", "py", *C.FEATURES)
+    samples = cells.select("point_id", "class_id", "px", "py").join(raster, ["px", "py"]).where(R.feature_complete())
+    u = unit_fraction(F.concat_ws("_", "px", "py"), f"_{C.SEED}_fold")
+    dealt = samples.withColumn("fold", (F.floor(u * folds) + 1).cast("int")).checkpoint()
+    classes = land_classes(spark, data_dir)
+    counts = dict(dealt.groupBy("fold").count().collect())
+    rows = []
+    for fold, n_test in sorted(counts.items()):
+        n_train, accuracy, kappa = sum(counts.values()) - n_test, None, None
+        if n_train:
+            model = RF.train_forest(dealt.where(F.col("fold") != fold), num_trees=num_trees, seed=seed)
+            trees = RF.export_trees(spark, model, _model_path(spark, f"fold-{fold}")).orderBy("tree_index").collect()
+            scored = RF.classify(dealt.where(F.col("fold") == fold), RF.scorer(RF.pack_forest([t["tree_string"] for t in trees])), out="classification")
+            matrix = confusion_from(scored, classes).checkpoint()
+            accuracy, kappa = accuracy_from(matrix).first()["overall_accuracy"], kappa_from(matrix).first()["kappa"]
+        rows.append((fold, n_train, n_test, accuracy, kappa))
+    return spark.createDataFrame(rows, "fold int, n_train bigint, n_test bigint, overall_accuracy double, kappa double")
+
+
 def sampling_loss_report(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
     """Label points kept at each stage from sampling to the split."""
     points = build_label_points(spark, data_dir, aoi).persist()

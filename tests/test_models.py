@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -64,3 +66,17 @@ def test_exported_trees_reproduce_model_predictions(spark, sf001):
     assert both.where(F.col("mine") != F.col("ml")).count() == 0
     split.unpersist()
 
+
+
+def test_folds_hold_whole_cells(spark, sf001):
+    rows = models.spatial_cross_validation(spark, sf001, num_trees=5).collect()
+    points = models.build_points_to_cells(spark, sf001, models.build_label_points(spark, sf001)).join(
+        models.build_feature_raster(spark, sf001).where(models.R.feature_complete()), ["px", "py"]
+    )
+    folds = Counter()
+    for r in points.select("px", "py").collect():
+        digest = hashlib.md5(f"{r['px']}_{r['py']}_42_fold".encode()).hexdigest()
+        folds[int(5 * int(digest[:13], 16) / 2**52) + 1] += 1
+    assert {r["fold"]: r["n_test"] for r in rows} == folds
+    assert all(r["n_train"] + r["n_test"] == sum(folds.values()) for r in rows)
+    assert all(0 <= r["overall_accuracy"] <= 1 and abs(r["overall_accuracy"] * r["n_test"] % 1 - 0.5) > 0.499 for r in rows)
