@@ -28,6 +28,8 @@ SHINGLE = 5
 BANDS, ROWS = 20, 4
 #: If more texts share a difference, they are compared with one of them first.
 CROWD = 20
+#: Shingle sets with so many members together, about 8 MB, are sent to every task.
+SMALL_SETS = 2_000_000
 #: Words whose shingles are hashed at once, which takes about 60 MB.
 PIECE = 250_000
 SPACES = r"[\x20\x09-\x0D]+"
@@ -217,12 +219,13 @@ def sharing_differences(centred: DataFrame, labels: DataFrame, sets: DataFrame,
     return early.select("centre", "shingle", "text_id", "label", "linked", (F.col("left") >= F.col("with_unlinked")).alias("first"))
 
 
-def pairs_with_first(shared: DataFrame) -> DataFrame:
-    """Each text of `shared` with one text of another label for each shingle that
-    it has a row for: as many pairs as rows at most."""
-    first = shared.groupBy("centre", "shingle").agg(F.min(F.struct("label", "text_id")).alias("other"))
-    met = shared.join(first, ["centre", "shingle"]).where("label != other.label")
-    return met.select(F.least("text_id", "other.text_id").alias("text_id"), F.greatest("text_id", "other.text_id").alias("centre")).distinct()
+def pairs_in_crowds(shared: DataFrame) -> DataFrame:
+    """One pair for each text of `shared` that shares a difference with a crowd: it
+    and the crowd's first text, if their labels differ."""
+    crowds = shared.groupBy("centre", "shingle").agg(F.count("*").alias("n"), F.min(F.struct("label", "text_id")).alias("other")).where(F.col("n") > CROWD)
+    met = shared.join(crowds, ["centre", "shingle"]).where("label != other.label")
+    chosen = met.groupBy("text_id").agg(F.max(F.struct("n", "other")).alias("largest")).select("text_id", F.col("largest.other.text_id").alias("first"))
+    return chosen.select(F.least("text_id", "first").alias("text_id"), F.greatest("text_id", "first").alias("centre")).distinct()
 
 
 def pairs_apart(shared: DataFrame) -> DataFrame:
@@ -232,6 +235,15 @@ def pairs_apart(shared: DataFrame) -> DataFrame:
     return met.select(F.least("x.text_id", "y.text_id").alias("text_id"), F.greatest("x.text_id", "y.text_id").alias("centre")).distinct()
 
 
+def sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingle sets of the texts in `pairs`, to be sent to every task if they
+    are small: a crowd's many pairs then don't carry their sets through a shuffle."""
+    ends = pairs.select(F.explode(F.array("text_id", "centre")).alias("text_id")).distinct()
+    needed = saved(sets.join(ends, "text_id", "left_semi"))
+    shingles = needed.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    return F.broadcast(needed) if shingles <= SMALL_SETS else needed
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Class of every row of `docs` (doc_id, text): the least doc_id among the
     documents that it is linked to, directly or through others. Documents are
@@ -256,13 +268,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     labels = component_labels(links(centred))
     shared = sharing_differences(centred, labels, sets, threshold)
     joined = lambda labels, pairs: component_labels(labels.where("node != label").toDF("u", "v").unionByName(links(measured(pairs, sets, threshold))))
-    crowds = shared.groupBy("centre", "shingle").agg(F.count("*").alias("n"))
-    if not crowds.where(F.col("n") > CROWD).isEmpty():
+    crowded = saved(pairs_in_crowds(shared))
+    if not crowded.isEmpty():
         # most of a crowd is alike: one text joins it, and only those still apart make pairs
-        labels = joined(labels, pairs_with_first(shared))
+        labels = joined(labels, crowded)
         new = labels.select(F.col("node").alias("text_id"), F.col("label").alias("new"))
-        shared = saved(shared.join(new, "text_id", "left").withColumn("label", F.coalesce("new", "label")).drop("new"))
-    labels = joined(labels, pairs_apart(shared))
+        shared = shared.join(new, "text_id", "left").withColumn("label", F.coalesce("new", "label")).drop("new")
+    apart = saved(pairs_apart(shared))
+    sets = sets_of(apart, sets)
+    labels = joined(labels, apart)
     grouped = texts.select("text_id", "doc_id").join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
     grouped = grouped.withColumn("label", F.coalesce("label", "text_id"))
     first = grouped.groupBy("label").agg(F.min("doc_id").alias("class_id"))
