@@ -18,6 +18,7 @@ from terrasight.config import Box
 from terrasight.functions.hashing import fingerprint64
 from terrasight.operators import geometry as G
 from terrasight.operators.ranking import top_n_per_group
+from terrasight.operators.regions import Region, meets
 
 TAG_COLUMNS = tuple(f"{k}_tag" for k in C.TAG_KEYS)
 
@@ -67,15 +68,16 @@ def _bb_cols() -> dict[str, Column]:
 
 
 def aoi_candidates(features: DataFrame, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
-    """Distinct polygon features meeting the AOI, with tags, class and the
-    parsed geometry (kept in `_parts` for the centroid step)."""
+    """Distinct polygon features meeting the AOI (a box or a `Region`), with tags,
+    class and the parsed geometry (kept in `_parts` for the centroid step)."""
     source_cols = features.columns
-    polys = polygon_features(features)
-    # Bounding boxes prune first; a box wholly inside the AOI needs no exact
-    # test, so the interpreted edge test runs only on polygons crossing its edge.
-    hits = polys.where(G.bbox_overlaps(_bb_cols(), aoi)).where(
-        G.bbox_within(_bb_cols(), aoi) | G.polygon_meets_box(F.col("_parts"), aoi)
-    )
+    near = polygon_features(features).where(G.bbox_overlaps(_bb_cols(), aoi))
+    if isinstance(aoi, Region):
+        hits = near.where(meets(aoi, F.col("_parts")))
+    else:
+        # A bounding box wholly inside the AOI needs no exact test, so the
+        # interpreted edge test runs only on polygons crossing its edge.
+        hits = near.where(G.bbox_within(_bb_cols(), aoi) | G.polygon_meets_box(F.col("_parts"), aoi))
     # Identical repeated rows count once; de-duplicate only the (few) hits.
     tagged = with_tags(hits.dropDuplicates(source_cols))
     return tagged.select(

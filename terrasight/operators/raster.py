@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from terrasight import config as C
 from terrasight.config import Box
 from terrasight.functions.columns import evi, normalized_difference, reflectance, stretch_channel
+from terrasight.operators.regions import Region, inside
 
 PIXEL_KEY = ("scene_id", "px", "py")
 
@@ -62,9 +63,11 @@ def cell_centre(px: Column, py: Column, d: Column) -> tuple[Column, Column]:
     return F.lit(C.GRID_X0) + (px + F.lit(0.5)) * d, F.lit(C.GRID_Y0) - (py + F.lit(0.5)) * d
 
 
-def centre_in_box(px: Column, py: Column, d: Column, aoi: Box) -> Column:
+def centre_in_aoi(px: Column, py: Column, d: Column, aoi: Box) -> Column:
+    """Whether a cell's centre lies in the AOI, a box or a `Region`."""
     lon, lat = cell_centre(px, py, d)
-    return (lon >= F.lit(aoi.west)) & (lon <= F.lit(aoi.east)) & (lat >= F.lit(aoi.south)) & (lat <= F.lit(aoi.north))
+    in_box = (lon >= F.lit(aoi.west)) & (lon <= F.lit(aoi.east)) & (lat >= F.lit(aoi.south)) & (lat <= F.lit(aoi.north))
+    return in_box & inside(aoi, lon, lat) if isinstance(aoi, Region) else in_box
 
 
 def _cell_range_filter(cell_sizes: list[float], aoi: Box) -> Column | None:
@@ -103,7 +106,7 @@ def aoi_observations(
         rows = rows.where(F.col("scene_id").isin(ids) if ids else F.lit(False))
     side = F.broadcast(kept) if meta["n"] <= MAX_BROADCAST_SCENES else kept
     joined = rows.join(side, "scene_id", "inner")
-    in_aoi = joined.where(centre_in_box(F.col("px"), F.col("py"), F.col("pixel_deg"), aoi))
+    in_aoi = joined.where(centre_in_aoi(F.col("px"), F.col("py"), F.col("pixel_deg"), aoi))
     if cells is not None:
         in_aoi = in_aoi.join(cells.select("px", "py").distinct(), ["px", "py"], "left_semi")
     # Rows equal in (scene_id, px, py) are copies; partitioning on (px, py)

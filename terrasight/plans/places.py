@@ -11,14 +11,21 @@ from terrasight.operators import geometry as G
 from terrasight.operators import labels as L
 from terrasight.operators.coverage import cell_coverage
 from terrasight.operators.nearest import nearest
+from terrasight.operators.regions import region_from_wkt
 from terrasight.plans.air_quality import station_status
-from terrasight.plans.landuse import classify_raster
-from terrasight.plans.raster import build_feature_raster, cell_size
+from terrasight.plans.landuse import build_land_use_map, cell_area_km2, classify_raster
+from terrasight.plans.raster import build_feature_raster, cell_size, cell_sizes
 from terrasight.sources import storage
 from terrasight.sources.tables import land_classes, map_features
 
 URBAN = 2
 
+# A made-up district north of Bangkok with a hole in it.
+DISTRICT = (
+    "POLYGON((100.45 14.3107, 100.5313 14.25, 100.65 14.2911, 100.6109 14.45, 100.4907 14.4303, 100.45 14.3107), "
+    "(100.5407 14.3307, 100.5407 14.3713, 100.5813 14.3713, 100.5813 14.3307, 100.5407 14.3307))"
+)
+
 
 def urban_air_exposure(spark: SparkSession, data_dir: str, country: str = C.DEFAULT_COUNTRY) -> DataFrame:
     """Every built-up polygon with the PM2.5 rating of the nearest rated station
@@ -72,3 +79,21 @@ def polygon_features(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AO
 
     means = cells.groupBy("row").agg((F.coalesce(F.sum(F.when(F.col("mapped"), F.col("part"))), F.lit(0.0)) / F.sum("part")).alias("covered"), *map(mean, C.FEATURES))
     return polygons.select("row", "feature_id", "class_id").join(means, "row", "left").select("feature_id", "class_id", "covered", *C.FEATURES)
+
+
+def district_land_use(spark: SparkSession, data_dir: str, district: str = DISTRICT, version: str = C.MODEL_VERSION) -> DataFrame:
+    """Tagged polygons and mapped ground of each land-use class in a district, given
+    as a WKT polygon. Polygons count if they touch the district, cells if their
+    centre lies in it. Unclassified ones are counted under a NULL class."""
+    region = region_from_wkt(spark, district)
+    found = L.aoi_candidates(map_features(spark, data_dir), region).groupBy("class_id").agg(F.count("*").alias("n_features"))
+    # without imagery there are no cells, so their size doesn't matter
+    d = 0.0 if cell_sizes(spark, data_dir, region).isEmpty() else cell_size(spark, data_dir, region)
+    cells = build_land_use_map(spark, data_dir, version, region).groupBy("class_id").agg(
+        F.count("*").alias("n_cells"), F.sum(cell_area_km2(F.col("py"), d)).alias("area_km2")
+    )
+    both = found.unionByName(cells, allowMissingColumns=True).groupBy("class_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in (("n_features", "long"), ("n_cells", "long"), ("area_km2", "double"))]
+    )
+    names = F.broadcast(land_classes(spark, data_dir).select("class_id", "class_name"))
+    return both.join(names, "class_id", "left").select("class_id", "class_name", "n_features", "n_cells", "area_km2")

@@ -147,7 +147,7 @@ def build_points_to_cells(spark: SparkSession, data_dir: str, points: DataFrame,
         F.floor((F.col("lon") - F.lit(C.GRID_X0)) / d).cast("int").alias("px"),
         F.floor((F.lit(C.GRID_Y0) - F.col("lat")) / d).cast("int").alias("py"),
     )
-    return located.withColumn("in_aoi", R.centre_in_box(F.col("px"), F.col("py"), d, aoi))
+    return located.withColumn("in_aoi", R.centre_in_aoi(F.col("px"), F.col("py"), d, aoi))
 
 
 def points_to_cells(spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI) -> DataFrame:

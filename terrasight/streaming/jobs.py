@@ -146,7 +146,7 @@ def _stream_observations(spark: SparkSession, data_dir: str, aoi: Box) -> DataFr
     kept = R.scenes_in_window(sc, aoi).select("scene_id", "acquired", "pixel_deg")
     side = R.broadcast_if_small(kept, R.MAX_BROADCAST_SCENES)
     rows = read_stream(spark, data_dir, "pixels", PIXELS).join(side, "scene_id", "inner")
-    in_aoi = rows.where(R.centre_in_box(F.col("px"), F.col("py"), F.col("pixel_deg"), aoi))
+    in_aoi = rows.where(R.centre_in_aoi(F.col("px"), F.col("py"), F.col("pixel_deg"), aoi))
     return in_aoi.dropDuplicates(list(R.PIXEL_KEY))
 
 
