@@ -41,11 +41,11 @@ NODE_SCHEMA = T.ArrayType(
     )
 )
 
-TRAIN_PARTITIONS = 8
+# Training rows of one partition; few rows still use several cores.
+ROWS_PER_PARTITION, MIN_PARTITIONS = 100_000, 8
 # Split candidates per feature. Label sets are small (classes x quota), so
 # every distinct value can be a threshold; trees then grow until their leaves
-# are pure wherever the features separate the classes, which keeps a vote
-# over the saved trees equal to MLlib's own prediction.
+# are pure wherever the features separate the classes.
 MAX_BINS = 4096
 
 VOTE_TYPE = T.StructType([T.StructField("classification", T.IntegerType()), T.StructField("votes", T.IntegerType())])
@@ -185,16 +185,20 @@ def classify(df: DataFrame, score, out: str = "class_id", with_votes: bool = Fal
 # --- training and export (MLlib) ---------------------------------------------
 
 
-def train_forest(train: DataFrame, num_trees: int = C.NUM_TREES, seed: int = C.SEED, max_depth: int = 30, max_bins: int = MAX_BINS):
-    """Fit an MLlib random forest on class_id from the ten features. Rows are
-    hash-partitioned by point and sorted first, so the per-partition bootstrap
-    (seeded by partition index) does not depend on how the input happened to
-    be partitioned. A feature with more than `max_bins` distinct values is split
-    at sampled thresholds only, and leaves may then hold several classes."""
+def train_forest(
+    train: DataFrame, model_path: str, num_trees: int = C.NUM_TREES, seed: int = C.SEED, max_depth: int = 30, max_bins: int = MAX_BINS
+):
+    """Fit an MLlib random forest on class_id from the ten features and save it at
+    `model_path`. Rows are hash-partitioned by point and sorted first, so the
+    per-partition bootstrap (seeded by partition index) does not depend on how the
+    input happened to be partitioned. A feature with more than `max_bins` distinct
+    values is split at sampled thresholds only, and leaves may then hold several
+    classes. The model classifies by majority vote, as its exported trees do."""
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
 
-    ordered = train.repartition(TRAIN_PARTITIONS, "point_id").sortWithinPartitions("point_id", "class_id", *C.FEATURES)
+    partitions = max(MIN_PARTITIONS, -(-train.count() // ROWS_PER_PARTITION))
+    ordered = train.repartition(partitions, "point_id").sortWithinPartitions("point_id", "class_id", *C.FEATURES)
     assembled = (
         VectorAssembler(inputCols=list(C.FEATURES), outputCol="features")
         .transform(ordered)
@@ -208,13 +212,32 @@ def train_forest(train: DataFrame, num_trees: int = C.NUM_TREES, seed: int = C.S
         cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512,
         featuresCol="features", labelCol="label",
     )
-    return rf.fit(assembled)
+    return save_voting(rf.fit(assembled), model_path)
 
 
-def export_trees(spark: SparkSession, model, model_path: str, features: Sequence[str] = C.FEATURES) -> DataFrame:
-    """One row per tree (tree_index, n_nodes, tree_string) from a fitted MLlib
-    forest, read from the model's saved node table (treeID, nodeData)."""
-    model.write().overwrite().save(model_path)
+def save_voting(model, path: str):
+    """Save `model` at `path` with one whole vote for each tree, and return it so.
+
+    MLlib adds up the class shares of the leaves that a row reaches. Leaves of
+    several classes, as of equal features with different labels, then count in
+    part, which a saved tree with one class for each leaf can't repeat. So each
+    leaf gives all of its share to the class that it predicts."""
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    model.write().overwrite().save(path)
+    spark = SparkSession.active()
+    # read in full before its files are replaced
+    nodes = spark.read.parquet(f"{path}/data").checkpoint()
+    node = F.col("nodeData")
+    whole = F.transform(node["impurityStats"], lambda _, i: (i == node["prediction"]).cast("double"))
+    leaves = node.withField("impurityStats", F.when(node["leftChild"] < 0, whole).otherwise(node["impurityStats"]))
+    nodes.withColumn("nodeData", leaves).write.mode("overwrite").parquet(f"{path}/data")
+    return RandomForestClassificationModel.load(path)
+
+
+def export_trees(spark: SparkSession, model_path: str, features: Sequence[str] = C.FEATURES) -> DataFrame:
+    """One row per tree (tree_index, n_nodes, tree_string) of the forest saved at
+    `model_path`, read from its node table (treeID, nodeData)."""
     nodes = spark.read.parquet(f"{model_path}/data")
     names = F.array(*[F.lit(f) for f in features])
     nd = F.col("nodeData")

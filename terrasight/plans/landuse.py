@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrasight import config as C
@@ -154,10 +154,20 @@ def tile_land_use_summary(
     return counts.select("tile_id", "class_id", "n_cells", (F.col("n_cells") / total).alias("share"))
 
 
-def _tiled(cells: DataFrame, zmin: int, zmax: int) -> DataFrame:
-    zoomed = cells.withColumn("zoom", F.explode(F.sequence(F.lit(zmin), F.lit(zmax))))
-    t = tile_columns(F.col("lon"), F.col("lat"), F.col("zoom"))
-    return zoomed.select("*", *[v.alias(k) for k, v in t.items()])
+TILE_PIXEL = ("tile_x", "tile_y", "col", "row")
+
+
+def _per_tile_pixel(cells: DataFrame, zmin: int, zmax: int, *totals: Column) -> DataFrame:
+    """`totals` over the cells of every tile pixel of each zoom level.
+
+    Pixels nest: all cells of a pixel lie in one pixel of the coarsest level. So
+    cells are shuffled once, by that pixel, and repeated for the levels after."""
+    coarsest = tile_columns(F.col("lon"), F.col("lat"), F.lit(zmin))
+    outer = [f"outer_{k}" for k in TILE_PIXEL]
+    placed = cells.withColumns({f"outer_{k}": v for k, v in coarsest.items()}).repartition(*outer)
+    zoomed = placed.withColumn("zoom", F.explode(F.sequence(F.lit(zmin), F.lit(zmax))))
+    tiled = zoomed.withColumns(tile_columns(F.col("lon"), F.col("lat"), F.col("zoom")))
+    return tiled.groupBy(*outer, "zoom", *TILE_PIXEL).agg(*totals).drop(*outer)
 
 
 def class_tile_pyramid(
@@ -167,8 +177,8 @@ def class_tile_pyramid(
     """Web-map tiles of the class map per zoom level; each tile pixel keeps
     its most common class (ties to the smallest id)."""
     cells = _classified(spark, data_dir, version).where(F.col("class_id").isNotNull()).select("lon", "lat", "class_id")
-    return _tiled(cells, zmin, zmax).groupBy("zoom", "tile_x", "tile_y", "col", "row").agg(
-        F.mode("class_id", deterministic=True).alias("class_id"), F.count(F.lit(1)).alias("n_cells")
+    return _per_tile_pixel(
+        cells, zmin, zmax, F.mode("class_id", deterministic=True).alias("class_id"), F.count(F.lit(1)).alias("n_cells")
     )
 
 
@@ -177,8 +187,8 @@ def true_color_tiles(
 ) -> DataFrame:
     """Web-map tiles of the true-colour composite, channels averaged per tile pixel."""
     cells = R.true_color(build_feature_raster(spark, data_dir), "lon", "lat")
-    return _tiled(cells, zmin, zmax).groupBy("zoom", "tile_x", "tile_y", "col", "row").agg(
-        F.avg("r").alias("r"), F.avg("g").alias("g"), F.avg("b").alias("b"), F.count(F.lit(1)).alias("n_cells")
+    return _per_tile_pixel(
+        cells, zmin, zmax, F.avg("r").alias("r"), F.avg("g").alias("g"), F.avg("b").alias("b"), F.count(F.lit(1)).alias("n_cells")
     )
 
 

@@ -183,12 +183,12 @@ def evaluate_saved_forest(
 # --- training ------------------------------------------------------------------
 
 
-def _train(spark: SparkSession, data_dir: str, num_trees: int, seed: int):
-    split = split_rows(build_training_samples(spark, data_dir)).persist()
+def _train(samples: DataFrame, model_path: str, num_trees: int, seed: int):
+    split = split_rows(samples).persist()
     train = split.where(F.col("split") == "train")
     if train.isEmpty():
         raise ValueError("train: the training table has no train rows")
-    model = RF.train_forest(train, num_trees=num_trees, seed=seed)
+    model = RF.train_forest(train, model_path, num_trees=num_trees, seed=seed)
     return split, model
 
 
@@ -203,10 +203,10 @@ def forest_train(
 ) -> DataFrame:
     """Train the forest on the train split; one row per tree in the saved
     JSON node format."""
-    split, model = _train(spark, data_dir, num_trees, seed)
-    trees = RF.export_trees(spark, model, _model_path(spark, version))
+    path = _model_path(spark, version)
+    split, _ = _train(build_training_samples(spark, data_dir), path, num_trees, seed)
     split.unpersist()
-    return trees
+    return RF.export_trees(spark, path)
 
 
 def forest_export(spark: SparkSession, data_dir: str, version: str = C.MODEL_VERSION) -> DataFrame:
@@ -217,7 +217,7 @@ def forest_export(spark: SparkSession, data_dir: str, version: str = C.MODEL_VER
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each of the ten features in the trained forest."""
-    split, model = _train(spark, data_dir, C.NUM_TREES, C.SEED)
+    split, model = _train(build_training_samples(spark, data_dir), _model_path(spark, C.MODEL_VERSION), C.NUM_TREES, C.SEED)
     split.unpersist()
     schema = T.StructType(
         [T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType()), T.StructField("rank", T.IntegerType())]
@@ -265,14 +265,16 @@ def forest_version_replace(
 
 def train_and_evaluate(
     spark: SparkSession, data_dir: str, version: str = C.MODEL_VERSION, num_trees: int = C.NUM_TREES,
-    seed: int = C.SEED, store_path: str | None = None, metrics_path: str | None = None,
+    seed: int = C.SEED, store_path: str | None = None, metrics_path: str | None = None, samples: DataFrame | None = None,
 ) -> DataFrame:
     """Split, train, save the trees under `version` (other versions kept),
-    score the test rows with the saved trees, and append one metrics record."""
-    split, model = _train(spark, data_dir, num_trees, seed)
+    score the test rows with the saved trees, and append one metrics record.
+    `samples` (a saved training table) is built when not given."""
+    path = _model_path(spark, version)
+    split, model = _train(samples if samples is not None else build_training_samples(spark, data_dir), path, num_trees, seed)
     counts = split.agg(F.count_if(F.col("split") == "train").alias("tr"), F.count_if(F.col("split") == "test").alias("te")).first()
     log.info("train_and_evaluate: %s train rows, %s test rows", counts["tr"], counts["te"])
-    trees = RF.export_trees(spark, model, _model_path(spark, version)).persist()
+    trees = RF.export_trees(spark, path).persist()
     store = store_path or storage.output_path(spark, "rf_model_trees")
     seed_tree_store(spark, rf_model_trees(spark, data_dir), store)
     replace_version(spark, trees.select("tree_index", "tree_string"), store, version)
@@ -314,8 +316,9 @@ def spatial_cross_validation(
     for fold, n_test in sorted(counts.items()):
         n_train, accuracy, kappa = sum(counts.values()) - n_test, None, None
         if n_train:
-            model = RF.train_forest(dealt.where(F.col("fold") != fold), num_trees=num_trees, seed=seed)
-            trees = RF.export_trees(spark, model, _model_path(spark, f"fold-{fold}")).orderBy("tree_index").collect()
+            path = _model_path(spark, f"fold-{fold}")
+            RF.train_forest(dealt.where(F.col("fold") != fold), path, num_trees=num_trees, seed=seed)
+            trees = RF.export_trees(spark, path).orderBy("tree_index").collect()
             scored = RF.classify(dealt.where(F.col("fold") == fold), RF.scorer(RF.pack_forest([t["tree_string"] for t in trees])), out="classification")
             matrix = confusion_from(scored, classes).checkpoint()
             accuracy, kappa = accuracy_from(matrix).first()["overall_accuracy"], kappa_from(matrix).first()["kappa"]

@@ -162,7 +162,9 @@ def build_samples(
     """Features of each label point's cell. `features` (a saved feature raster)
     and `points` (saved label points) are built when not given."""
     located = points if points is not None else build_label_points(spark, data_dir, aoi)
-    cells = build_points_to_cells(spark, data_dir, located, aoi)
+    # The few points are used twice: to pick the cells, and to join them.
+    storage.checkpoint_dir(spark)
+    cells = build_points_to_cells(spark, data_dir, located, aoi).checkpoint()
     # Only the label points' cells are composited.
     raster = features if features is not None else build_feature_raster(spark, data_dir, aoi, cells=cells)
     return cells.join(raster.select("px", "py", *C.FEATURES), ["px", "py"], "inner").select(
@@ -207,16 +209,18 @@ def build_training_samples(spark: SparkSession, data_dir: str, aoi: Box = C.DEFA
 
 
 def training_samples(
-    spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI, table_path: str | None = None
+    spark: SparkSession, data_dir: str, aoi: Box = C.DEFAULT_AOI, table_path: str | None = None,
+    points: DataFrame | None = None, features: DataFrame | None = None,
 ) -> DataFrame:
     """Label points with complete composite features and class names, written
-    as the training table. Fails on an empty label table; logs points sampled
+    as the training table. `points` and `features` (saved label points and a saved
+    feature raster) are built when not given. Fails on an empty label table; logs points sampled
     of points loaded, missing values per feature, and rows per class."""
-    points = build_label_points(spark, data_dir, aoi).persist()
+    points = (points if points is not None else build_label_points(spark, data_dir, aoi)).persist()
     loaded = points.count()
     if not loaded:
         raise ValueError("training_samples: the label table is empty")
-    samples = build_samples(spark, data_dir, aoi, points=points).persist()
+    samples = build_samples(spark, data_dir, aoi, features, points).persist()
     log.info("training_samples: %s of %s label points sampled", samples.count(), loaded)
     for row in null_profile(samples).collect():
         log.info("training_samples: %s missing=%s of %s", row["feature"], row["n_missing"], row["n_rows"])

@@ -47,27 +47,23 @@ def test_replace_version_on_missing_table(spark):
 
 
 def test_exported_trees_reproduce_model_predictions(spark, sf001):
-    """Majority vote over the exported trees equals MLlib's prediction on every
-    row whose feature vector belongs to one class only. Rows sharing a feature
-    vector with a row of another class end in impure leaves, where MLlib's
-    probability averaging and a vote may differ."""
-    split, model = models._train(spark, sf001, 20, C.SEED)
-    trees = RF.export_trees(spark, model, storage.output_path(spark, "models/roundtrip"))
-    forest = RF.pack_forest([r["tree_string"] for r in trees.orderBy("tree_index").collect()])
+    """Majority vote over the exported trees equals the trained model's prediction
+    on every row, also where rows of different classes have equal features."""
+    path = storage.output_path(spark, "models/roundtrip")
     samples = build_training_samples(spark, sf001)
-    mixed = (
-        samples.groupBy(*C.FEATURES).agg(F.count_distinct("class_id").alias("k")).where("k > 1").drop("k")
-    )
-    pure = samples.join(mixed, list(C.FEATURES), "left_anti")
-    mine = RF.classify(pure, RF.scorer(forest), out="mine")
+    # made-up labels: each tenth point a second time, with another class
+    twice = samples.unionByName(samples.where("point_id % 10 = 0").withColumn("class_id", F.col("class_id") % 4 + 1)).checkpoint()
+    split, model = models._train(twice, path, 20, C.SEED)
+    forest = RF.pack_forest([r["tree_string"] for r in RF.export_trees(spark, path).orderBy("tree_index").collect()])
+    mine = RF.classify(twice, RF.scorer(forest), out="mine")
     va = VectorAssembler(inputCols=list(C.FEATURES), outputCol="features")
     both = model.transform(va.transform(mine)).select("mine", F.col("prediction").cast("int").alias("ml"))
-    assert both.count() > 200
+    assert both.count() > 220
     assert both.where(F.col("mine") != F.col("ml")).count() == 0
+    assert abs(sum(v for _, v, _ in RF.importances(model)) - 1) < 1e-9
     split.unpersist()
 
 
-
 def test_folds_hold_whole_cells(spark, sf001):
     rows = models.spatial_cross_validation(spark, sf001, num_trees=5).collect()
     points = models.build_points_to_cells(spark, sf001, models.build_label_points(spark, sf001)).join(
