@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,10 +115,13 @@ def aoi_observations(
     return in_aoi.repartition("px", "py").dropDuplicates(list(PIXEL_KEY))
 
 
-def per_cell_median(obs: DataFrame, keys: tuple[str, ...] = ("px", "py"), approx_accuracy: int | None = None) -> DataFrame:
+def per_cell_median(
+    obs: DataFrame, keys: tuple[str, ...] = ("px", "py"), approx_accuracy: int | None = None, extra: Sequence[Column] = ()
+) -> DataFrame:
     """Per-cell median of each band over the clear observations (NULL band
     values ignored): exact (middle value or mean of the middle pair) by
-    default, or `percentile_approx` with rank error 1/approx_accuracy."""
+    default, or `percentile_approx` with rank error 1/approx_accuracy. `extra`
+    are further aggregates of these observations."""
     clear = obs.where(is_clear(F.col(C.QA_BAND)))
 
     def med(b: str) -> Column:
@@ -133,7 +137,7 @@ def per_cell_median(obs: DataFrame, keys: tuple[str, ...] = ("px", "py"), approx
         return ((lower + upper) / 2.0).alias(b)
 
     return clear.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_obs"), F.max("pixel_deg").alias("pixel_deg"), *[med(b) for b in C.BANDS]
+        F.count(F.lit(1)).alias("n_obs"), F.max("pixel_deg").alias("pixel_deg"), *[med(b) for b in C.BANDS], *extra
     )
 
 
@@ -174,8 +178,9 @@ def true_color(features: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def observation_counts(obs: DataFrame) -> DataFrame:
-    """Per cell: distinct rows, clear rows, clear rows with all six bands."""
+def observation_counts(obs: DataFrame, *extra: Column) -> DataFrame:
+    """Per cell: distinct rows, clear rows, clear rows with all six bands, and the
+    aggregates `extra`."""
     clear = is_clear(F.col(C.QA_BAND))
     complete = clear
     for b in C.BANDS:
@@ -184,6 +189,7 @@ def observation_counts(obs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(clear).alias("n_clear"),
         F.count_if(complete).alias("n_complete"),
+        *extra,
     )
 
 

@@ -8,17 +8,20 @@ state of each aggregate, so rows are neither lost nor counted twice. Late rows
 are never dropped (no watermark): "latest" is a max over an ordered struct,
 which a late row can only replace when it wins the ranking.
 
-Result tables are rewritten from the complete aggregate after each micro-batch
-(output mode `complete`, one row per key), which makes each batch's write
-idempotent: replaying a batch after a failure writes the same table.
+Result tables are stored in hash partitions of their keys, and a micro-batch
+rewrites only the partitions with a key that it has touched. These are written in
+full from the aggregate (output mode `complete`), never merged with what is stored:
+so replaying a batch after a failure writes the same table, and groups that no
+longer exist disappear.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasight import config as C
@@ -30,7 +33,9 @@ from terrasight.sources.tables import AIR_READINGS, PIXELS, read_table
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 64) -> DataFrame:
-    """The table `name` of `data_dir` as a file stream, oldest file first.
+    """The table `name` of `data_dir` as a file stream, oldest file first, with the
+    time at which a row's micro-batch began (the same when it is replayed) as
+    `arrived`.
 
     A table stored as a folder (`<name>.parquet/part-*`) streams its part
     files as they arrive; a table stored as a single file streams that file.
@@ -42,8 +47,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per
         .option("latestFirst", "false")
     )
     if storage.is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+        rows = reader.parquet(path)
+    else:
+        rows = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return rows.withColumn("arrived", F.current_timestamp())
 
 
 def _key(job: str, *params) -> str:
@@ -60,22 +67,50 @@ def _result_path(spark: SparkSession, job: str, *params) -> str:
     return storage.output_path(spark, f"streams/{_key(job, *params)}")
 
 
-def _run_complete(stream: DataFrame, write_batch, checkpoint: str) -> None:
+#: Hash partitions of a result table. A batch that touches few keys rewrites as
+#: many of them at most.
+PARTITIONS = 64
+#: Cells of one raster block, in each direction, share a partition.
+BLOCK = 64
+
+
+def last_arrival() -> Column:
+    """Time of the last micro-batch with a row for a key."""
+    return F.max("arrived").alias("arrived")
+
+
+def _by_block() -> list[Column]:
+    return [F.floor(F.col("px") / BLOCK), F.floor(F.col("py") / BLOCK)]
+
+
+def _keep_current(
+    state: DataFrame, keys: list[Column], path: str, checkpoint: str, result: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Process all files that have arrived and return the table at `path`:
+    `result` of the aggregate `state`, which carries `last_arrival`, stored in
+    partitions by the hash of `keys`. `result` may only combine rows of equal
+    `keys`, and must leave one at least of these."""
+    part = F.pmod(F.xxhash64(*keys), F.lit(PARTITIONS)).cast("int")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("part", part).persist()
+        # Where a clock was set back, keys of earlier batches are among these.
+        touched = [r["part"] for r in rows.where("arrived >= now").select("part").distinct().collect()]
+        if touched:
+            changed = rows.where(F.col("part").isin(touched)).drop("arrived", "now")
+            table = result(changed.drop("part")).withColumn("part", part)
+            table.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+        rows.unpersist()
+
     query = (
-        stream.writeStream.outputMode("complete")
+        state.withColumn("now", F.current_timestamp()).writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+    return storage.read_or_empty(state.sparkSession, path, result(state.drop("arrived")).schema).drop("part")
 
 
 def _latest_state(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
@@ -88,18 +123,17 @@ def _latest_state(spark: SparkSession, data_dir: str, country: str) -> DataFrame
     # interchangeable, the rest of the row only makes the choice stable.
     row = F.struct(*aq.READING_COLUMNS)
     rank_key = F.struct(F.col("timestamp"), F.col("value"), row)
-    return rows.groupBy("location", "pollutant").agg(F.max_by(row, rank_key).alias("row"))
+    return rows.groupBy("location", "pollutant").agg(F.max_by(row, rank_key).alias("row"), last_arrival()).select("row.*", "arrived")
 
 
 def stream_latest_readings(
     spark: SparkSession, data_dir: str, country: str = C.DEFAULT_COUNTRY, table_path: str | None = None
 ) -> DataFrame:
     """Keep the newest reading per station and pollutant of one country up to
-    date as reading files arrive; each batch of files replaces the table."""
+    date as reading files arrive."""
     path = table_path or _result_path(spark, "latest", data_dir, country)
-    state = _latest_state(spark, data_dir, country).select("row.*")
-    _run_complete(state, _overwrite(path), _checkpoint(spark, "latest", data_dir, country, path))
-    return spark.read.schema(AIR_READINGS).parquet(path)
+    state = _latest_state(spark, data_dir, country)
+    return _keep_current(state, [F.col("location")], path, _checkpoint(spark, "latest", data_dir, country, path))
 
 
 def stream_station_status(
@@ -108,13 +142,9 @@ def stream_station_status(
     """Keep every station's PM2.5 rating current as reading files arrive;
     groups that no longer exist disappear from the table."""
     path = table_path or _result_path(spark, "status", data_dir, country)
-    state = _latest_state(spark, data_dir, country).select("row.*")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        aq.station_groups(batch).drop("n_readings").write.mode("overwrite").parquet(path)
-
-    _run_complete(state, write, _checkpoint(spark, "status", data_dir, country, path))
-    return spark.read.parquet(path)
+    state = _latest_state(spark, data_dir, country)
+    rated = lambda latest: aq.station_groups(latest).drop("n_readings")
+    return _keep_current(state, [F.col("location")], path, _checkpoint(spark, "status", data_dir, country, path), rated)
 
 
 def stream_hourly_pm25(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -128,10 +158,9 @@ def stream_hourly_pm25(spark: SparkSession, data_dir: str, table_path: str | Non
     hourly = (
         rows.dropDuplicates(list(aq.READING_COLUMNS))
         .groupBy("country", "location", utc_hour(F.col("timestamp")).alias("hour"))
-        .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("mean_pm25"))
+        .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("mean_pm25"), last_arrival())
     )
-    _run_complete(hourly, _overwrite(path), _checkpoint(spark, "hourly", data_dir, path))
-    return spark.read.parquet(path)
+    return _keep_current(hourly, [F.col("country"), F.col("hour")], path, _checkpoint(spark, "hourly", data_dir, path))
 
 
 def utc_hour(ts):
@@ -156,9 +185,8 @@ def stream_clear_observation_counts(
     """Per-cell kept / clear / complete observation counts, kept current as
     pixel files arrive."""
     path = table_path or _result_path(spark, "obs_counts", data_dir, aoi)
-    counts = R.observation_counts(_stream_observations(spark, data_dir, aoi))
-    _run_complete(counts, _overwrite(path), _checkpoint(spark, "obs_counts", data_dir, aoi, path))
-    return spark.read.parquet(path)
+    counts = R.observation_counts(_stream_observations(spark, data_dir, aoi), last_arrival())
+    return _keep_current(counts, _by_block(), path, _checkpoint(spark, "obs_counts", data_dir, aoi, path))
 
 
 def stream_feature_raster(
@@ -168,13 +196,8 @@ def stream_feature_raster(
     observation as pixel files arrive; the per-cell median state holds the
     cell's clear observations."""
     path = table_path or _result_path(spark, "feature_raster", data_dir, aoi)
-    composite = R.per_cell_median(_stream_observations(spark, data_dir, aoi))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        R.feature_image(batch).write.mode("overwrite").parquet(path)
-
-    _run_complete(composite, write, _checkpoint(spark, "feature_raster", data_dir, aoi, path))
-    return spark.read.parquet(path)
+    composite = R.per_cell_median(_stream_observations(spark, data_dir, aoi), extra=[last_arrival()])
+    return _keep_current(composite, _by_block(), path, _checkpoint(spark, "feature_raster", data_dir, aoi, path), R.feature_image)
 
 
 # --- reference SQL (DuckDB dialect) over the input tables as views -------------

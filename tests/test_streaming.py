@@ -59,3 +59,33 @@ def test_pixel_streams_survive_restart(spark, sf001):
     feats = jobs.stream_feature_raster(spark, work, table_path=raster_path)
     assert_same(counts.select("px", "py", "n_rows", "n_clear", "n_complete"), raster.clear_observation_counts(spark, sf001).toPandas())
     assert_same(feats.select(*raster.FEATURE_COLUMNS), raster.build_feature_raster(spark, sf001).toPandas())
+
+
+def test_only_touched_partitions_are_rewritten(spark):
+    """Made-up readings: the second file moves one station and adds no other."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table, latest_path, status_path = (os.path.join(work, n) for n in ("air_readings.parquet", "latest", "status"))
+
+    def arrive(rows):
+        values = ", ".join(f"('{name}', 'Town', 'TH', 'pm25', {value}D, 'µg/m³', timestamp'2024-01-0{day} 00:00:00', {lat}D, 100D, 'made up', 1D)" for name, value, day, lat in rows)
+        spark.sql(f"select * from values {values}").toDF(*AIR_READINGS.names).coalesce(1).write.mode("append").parquet(table)
+
+    def files(path):
+        return {os.path.relpath(os.path.join(d, f), path) for d, _, names in os.walk(path) for f in names if f.startswith("part-")}
+
+    def run():
+        latest = jobs.stream_latest_readings(spark, work, table_path=latest_path)
+        status = jobs.stream_station_status(spark, work, table_path=status_path)
+        assert_same(latest, air_quality.latest_readings(spark, work).toPandas())
+        assert_same(status, air_quality.station_status(spark, work).toPandas())
+        return files(latest_path), files(status_path)
+
+    arrive([(f"Station {i}", 10 + i, 1, 14) for i in range(40)])
+    before = run()
+    arrive([("Station 7", 90, 2, 15)])
+    for old, new in zip(before, run(), strict=True):
+        assert len(old) > 10
+        assert len(old - new) == len(new - old) == 1
+        assert os.path.dirname(*(old - new)) == os.path.dirname(*(new - old))
+    # nothing new: nothing changes
+    assert run() == run()
