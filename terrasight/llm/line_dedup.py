@@ -72,7 +72,8 @@ def dedup_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     the run around them. Its first copy, in the order of doc_id and place,
     stays. Every row stays too, with an empty text if nothing is left. Null
     texts stay null, rows that repeat a document entirely are treated alike, and
-    a null doc_id sorts first. `removed_lines` counts the lines taken out.
+    a null doc_id sorts first. `removed_lines` counts the lines taken out; if
+    `docs` has a column of that name, this one stays and the count is left out.
     """
     runs = repeated_runs(docs.select("doc_id", "text"), min_words)
     runs = runs.select(F.struct(*KEY).alias("run_key"), "runs")
@@ -84,7 +85,9 @@ def dedup_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"), lambda i: F.get("lines", i))
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
-    return marked.select(*columns, F.coalesce(F.when(F.col("gone").isNotNull(), F.size("gone")), F.lit(0)).alias("removed_lines"))
+    if "removed_lines" not in map(str.lower, docs.columns):
+        columns.append(F.coalesce(F.when(F.col("gone").isNotNull(), F.size("gone")), F.lit(0)).alias("removed_lines"))
+    return marked.select(*columns)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
