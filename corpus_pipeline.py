@@ -24,8 +24,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take runs of lines that stand in an earlier document out of the texts."""
-    kept = line_dedup.dedup_lines(docs).select(*docs.columns)
+    """Take runs of lines that stand in an earlier document out of the texts, and
+    drop documents that have no words left."""
+    kept = line_dedup.dedup_lines(docs).select(*docs.columns).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
