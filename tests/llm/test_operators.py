@@ -271,3 +271,12 @@ def test_words_are_ascii_words_and_all_beyond():
 
 def test_model_path_comes_from_the_environment():
     assert sentencepiece_codec.default_model_path().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_line_stage_drops_emptied_documents_and_keeps_columns(spark):
+    # made-up texts: the second repeats the first, the third has a line of its own
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, passage, 7), (2, passage, 8), (3, f"{passage}\nown line", 9)], "doc_id long, text string, removed_lines int")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, passage, 7), (3, "own line", 9)]
