@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from terrasight import config as C
 from terrasight.functions.columns import band_dimension_rows, pm25_band, utc_wall_clock
 from terrasight.operators import air_quality as aq
+from terrasight.operators.stations import station_numbers
 from terrasight.sources import storage
 from terrasight.sources.tables import AIR_READINGS, air_readings
 
@@ -214,6 +215,23 @@ def pm25_episodes(spark: SparkSession, data_dir: str, max_gap_hours: int = 24, a
     return found.select("country", "location", "first_hour", "last_hour", "n_hours", "peak_pm25", label.alias("label"))
 
 
+def station_register(spark: SparkSession, data_dir: str, km: float = 1.0) -> DataFrame:
+    """Every physical station of all countries once, with its newest position, city
+    and country. Positions of one name at most `km` apart, directly or through
+    others, are one station; stations that only share a name are parted."""
+    placed = air_readings(spark, data_dir).where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude")
+    )
+    newest = F.max(F.struct("timestamp", "latitude", "longitude", "city", "country")).alias("newest")
+    positions = placed.distinct().groupBy(F.trim("location").alias("name"), "latitude", "longitude").agg(
+        newest, F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    return station_numbers(positions, km).groupBy("station").agg(
+        F.first("name").alias("location"), F.max("newest").alias("newest"), F.count(F.lit(1)).alias("n_positions"),
+        F.sum("n").alias("n_readings"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+    ).select("location", "newest.latitude", "newest.longitude", "newest.city", "newest.country", "n_positions", "n_readings", "first_seen", "last_seen")
+
+
 # --- reference SQL (DuckDB dialect) over the input tables as views -------------
 
 _LATEST_TH = """

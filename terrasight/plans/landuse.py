@@ -4,6 +4,7 @@ derive the map tables (palette, true colour, legend, tiles, areas, patches)."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from terrasight.functions.columns import tile_columns
 from terrasight.operators import forest as RF
 from terrasight.operators import raster as R
 from terrasight.operators.components import connected_components, patch_cells, seed_cell
+from terrasight.operators.grid_nearest import nearest_class
 from terrasight.operators.outlines import patch_polygons
 from terrasight.plans.labels import build_label_points, label_point_markers, tile_boxes
-from terrasight.plans.raster import build_feature_raster, build_points_to_cells, cell_size
+from terrasight.plans.raster import build_feature_raster, build_points_to_cells, cell_size, scene_ndvi_series
 from terrasight.sources import storage
 from terrasight.sources.tables import land_classes, pixels, rf_model_trees, scenes
 
@@ -232,6 +234,72 @@ def land_use_change(
     return both.groupBy("class_from", "class_to").agg(F.count(F.lit(1)).alias("n_cells"), F.sum(cell_area_km2(F.col("py"), d)).alias("area_km2"))
 
 
+def without_specks(cells: DataFrame, min_cells: int) -> DataFrame:
+    """`cells` (px, py, class_id) with each patch of fewer than `min_cells` cells given
+    to the classes nearest to it. Cells without a class keep none."""
+    storage.checkpoint_dir(cells.sparkSession)
+    patches = patch_cells(cells.where("class_id IS NOT NULL")).checkpoint()
+    small = patches.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < min_cells).select("label")
+    specks = patches.join(small, "label", "left_semi").select("px", "py")
+    kept = patches.join(small, "label", "left_anti").select("px", "py", "class_id")
+    given = nearest_class(specks, kept).withColumnRenamed("class_id", "given")
+    return cells.join(given, ["px", "py"], "left").select("px", "py", F.coalesce("given", "class_id").alias("class_id"))
+
+
+def land_use_generalized(
+    spark: SparkSession, data_dir: str, min_cells: int = 5, version: str = C.MODEL_VERSION, aoi: Box = C.DEFAULT_AOI
+) -> DataFrame:
+    """The class map for publication: patches below `min_cells` cells give way to the
+    land use around them. `map_class` is the class before."""
+    storage.checkpoint_dir(spark)
+    cells = _classified(spark, data_dir, version, aoi).select("px", "py", "class_id").checkpoint()
+    names = F.broadcast(land_classes(spark, data_dir).select("class_id", "class_name", "color"))
+    before = cells.withColumnRenamed("class_id", "map_class")
+    return before.join(without_specks(cells, min_cells), ["px", "py"]).join(names, "class_id", "left").select(
+        "px", "py", "map_class", "class_id", "class_name", "color"
+    )
+
+
+#: Days of the year that a cell must have been seen on before a curve is fitted.
+MIN_DAYS = 6
+YEAR_DAYS = 365.25
+
+
+def seasonal_curves(series: DataFrame) -> DataFrame:
+    """The yearly wave m + a cos(w) + b sin(w) that fits each cell's `series`
+    (px, py, acquired, ndvi) best by least squares: its mean, height and peak. One
+    pass gathers the moments around the means, which keep their digits."""
+    day = F.dayofyear("acquired")
+    angle = F.lit(2 * math.pi / YEAR_DAYS) * day
+    waves = series.select("px", "py", "ndvi", day.alias("day"), F.cos(angle).alias("c"), F.sin(angle).alias("s"))
+    together = [F.covar_pop(a, b).alias(a + b) for a, b in (("c", "c"), ("c", "s"), ("s", "s"), ("c", "ndvi"), ("s", "ndvi"))]
+    moments = waves.groupBy("px", "py").agg(
+        F.count(F.lit(1)).alias("n_obs"), F.size(F.collect_set("day")).cast("long").alias("n_days"),
+        F.avg("ndvi").alias("y"), F.avg("c").alias("c"), F.avg("s").alias("s"), *together,
+    )
+    det = F.nullif(F.col("cc") * F.col("ss") - F.col("cs") * F.col("cs"), F.lit(0.0))
+    solved = moments.withColumns({
+        "a": F.when(F.col("n_days") >= MIN_DAYS, (F.col("cndvi") * F.col("ss") - F.col("sndvi") * F.col("cs")) / det),
+        "b": F.when(F.col("n_days") >= MIN_DAYS, (F.col("sndvi") * F.col("cc") - F.col("cndvi") * F.col("cs")) / det),
+    })
+    peak = F.atan2("b", "a") * F.lit(YEAR_DAYS / (2 * math.pi))
+    peak = F.when(peak < 0, peak + YEAR_DAYS).otherwise(peak)
+    return solved.select(
+        "px", "py", "n_obs", "n_days", (F.col("y") - F.col("a") * F.col("c") - F.col("b") * F.col("s")).alias("mean_ndvi"),
+        F.hypot("a", "b").alias("amplitude"), F.when(peak >= YEAR_DAYS, 0.0).otherwise(peak).alias("peak_day"),
+    )
+
+
+def greenness_calendar(spark: SparkSession, data_dir: str, version: str = C.MODEL_VERSION, aoi: Box = C.DEFAULT_AOI) -> DataFrame:
+    """When in the year and how strongly every cell turns green, beside its mapped
+    class: crops swing, woods and built-up ground hardly do."""
+    curves = seasonal_curves(scene_ndvi_series(spark, data_dir, aoi).where("ndvi IS NOT NULL"))
+    classes = _classified(spark, data_dir, version, aoi).select("px", "py", "class_id")
+    return curves.join(classes, ["px", "py"], "left").select(
+        "px", "py", "class_id", "n_obs", "n_days", "mean_ndvi", "amplitude", "peak_day"
+    )
+
+
 # --- reference SQL (DuckDB dialect) over the input tables as views -------------
 
 LAND_USE_LEGEND_SQL = """SELECT row_number() OVER (ORDER BY class_id)::INTEGER AS rank, class_id, color,

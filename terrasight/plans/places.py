@@ -11,6 +11,7 @@ from terrasight.operators import geometry as G
 from terrasight.operators import labels as L
 from terrasight.operators.coverage import cell_coverage
 from terrasight.operators.nearest import nearest
+from terrasight.operators.overlap import overlapping
 from terrasight.operators.regions import region_from_wkt
 from terrasight.plans.air_quality import station_status
 from terrasight.plans.landuse import build_land_use_map, cell_area_km2, classify_raster
@@ -97,3 +98,17 @@ def district_land_use(spark: SparkSession, data_dir: str, district: str = DISTRI
     )
     names = F.broadcast(land_classes(spark, data_dir).select("class_id", "class_name"))
     return both.join(names, "class_id", "left").select("class_id", "class_name", "n_features", "n_cells", "area_km2")
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of tagged polygons of different classes that lie on the same ground,
+    with the part of each that is shared. As labels they would contradict each other."""
+    storage.checkpoint_dir(spark)
+    tagged = L.with_tags(map_features(spark, data_dir).distinct()).withColumn("class_id", L.class_rule()).where("class_id IS NOT NULL")
+    polygons = L.polygon_features(tagged).select(
+        F.monotonically_increasing_id().alias("row"), L.feature_id().alias("feature_id"), "class_id", "_parts", "_min_lon", "_min_lat", "_max_lon", "_max_lat"
+    ).checkpoint()
+    end = lambda side: polygons.select(F.col("row").alias(side), F.col("feature_id").alias(f"feature_{side}"), F.col("class_id").alias(f"class_{side}"))
+    return overlapping(polygons).join(end("a"), "a").join(end("b"), "b").select(
+        "feature_a", "class_a", "feature_b", "class_b", "share_a", "share_b"
+    )
