@@ -189,9 +189,9 @@ def measured(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def sharing_differences(centred: DataFrame, labels: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Rows (centre, shingle, text_id, label, linked, first) such that any two
-    texts measured against one centre (`centred`) that can be similar enough,
-    and that `labels` doesn't join already, have a row for the same shingle.
+    """Rows (centre, shingle, text_id, label, linked, excess, left, first) such that
+    any two texts measured against one centre (`centred`) that can be similar
+    enough, and that `labels` doesn't join already, have a row for the same shingle.
 
     Let D(x) be the shingles that only one of x and the centre c has. Sets x and
     y are similar enough if D(x) and D(y) share at least (e(x) + e(y)) / 2
@@ -208,7 +208,7 @@ def sharing_differences(centred: DataFrame, labels: DataFrame, sets: DataFrame,
     crowds = placed.groupBy("centre").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("excess").alias("least")).where("low < high")
     # shingles shared at least with a text that is not linked to the centre, and with any
     needed = lambda other: F.greatest(F.lit(1), F.ceil((F.col("excess") + other) / 2 - 1e-6))
-    asked = placed.join(crowds, "centre").select("text_id", "centre", "label", "linked", needed(k * F.col("centre_size")).alias("with_unlinked"), needed(F.col("least")).alias("with_any"))
+    asked = placed.join(crowds, "centre").select("text_id", "centre", "label", "linked", "excess", needed(k * F.col("centre_size")).alias("with_unlinked"), needed(F.col("least")).alias("with_any"))
     differences = F.concat(F.array_except("a", "b"), F.array_except("b", "a"))
     apart = saved(with_sets(asked, sets).select(*asked.columns, F.explode(differences).alias("shingle")))
     shared = apart.groupBy("centre", "shingle").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
@@ -216,7 +216,7 @@ def sharing_differences(centred: DataFrame, labels: DataFrame, sets: DataFrame,
     ranked = apart.join(shared.select("centre", "shingle", "n"), ["centre", "shingle"])
     ranked = ranked.withColumn("left", F.count("*").over(text) - F.row_number().over(text.orderBy("n", "shingle")) + 1)
     early = saved(ranked.where(F.col("left") >= F.when(F.col("linked"), F.col("with_unlinked")).otherwise(F.least("with_any", "with_unlinked"))))
-    return early.select("centre", "shingle", "text_id", "label", "linked", (F.col("left") >= F.col("with_unlinked")).alias("first"))
+    return early.select("centre", "shingle", "text_id", "label", "linked", "excess", "left", (F.col("left") >= F.col("with_unlinked")).alias("first"))
 
 
 def pairs_in_crowds(shared: DataFrame) -> DataFrame:
@@ -229,9 +229,15 @@ def pairs_in_crowds(shared: DataFrame) -> DataFrame:
 
 
 def pairs_apart(shared: DataFrame) -> DataFrame:
-    """All pairs of `shared` whose labels differ."""
+    """All pairs of `shared` whose labels differ and that can be similar enough.
+
+    Differences are sorted alike for all texts of a centre. So where two texts first
+    meet, they have at most as many in common as either has `left` from there on,
+    and that must reach the mean of their excesses. Copies that were edited at
+    random rarely pass."""
     one, other = shared.where("first").alias("x"), shared.where("not linked").alias("y")
-    met = one.join(other, ["centre", "shingle"]).where("x.label != y.label and (x.linked or y.first)")
+    can_be = F.least("x.left", "y.left") >= (F.col("x.excess") + F.col("y.excess")) / 2 - 1e-6
+    met = one.join(other, ["centre", "shingle"]).where(can_be & F.expr("x.label != y.label and (x.linked or y.first)"))
     return met.select(F.least("x.text_id", "y.text_id").alias("text_id"), F.greatest("x.text_id", "y.text_id").alias("centre")).distinct()
 
 

@@ -50,3 +50,25 @@ def test_a_crowd_of_one_template_makes_few_pairs(spark, monkeypatch):
     found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
     assert found == by_hand(pages)
     assert sum(counted) <= 30 * len(pages), counted
+
+
+def edited_copies(n):
+    """Made-up copies of one text, each with up to four words changed at random."""
+    r = np.random.default_rng(3)
+    copies = {}
+    for i in range(n):
+        words = [f"w{j}" for j in range(140)]
+        for at in r.integers(0, len(words), r.integers(1, 5)):
+            words[at] = f"changed{r.integers(0, 30)}"
+        copies[i] = " ".join(words[: r.integers(110, 141)])
+    return copies
+
+
+def test_copies_edited_at_random_are_rarely_paired(spark, monkeypatch):
+    counted = []
+    measure = near_duplicates.measured
+    monkeypatch.setattr(near_duplicates, "measured", lambda pairs, *rest: (counted.append(pairs.count()), measure(pairs, *rest))[1])
+    copies = edited_copies(300)
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(spark.createDataFrame(list(copies.items()), "doc_id long, text string")).collect()}
+    assert found == by_hand(copies)
+    assert sum(counted) <= 30 * len(copies), counted
