@@ -27,6 +27,10 @@ GROUPS = WINDOW - GROUP + 1
 REACH = WINDOW - GROUP
 SPAN = GROUP + 2 * REACH
 
+#: Words of a text that are searched together. Each match carries its piece along, so
+#: long texts are cut; pieces overlap so far that every window lies in one of them.
+PIECE = 2_000
+
 #: Numbers of benchmark fingerprints that are broadcast at once (8 bytes each);
 #: a larger benchmark is joined in several parts.
 MAX_BROADCAST_NUMBERS = 8_000_000
@@ -77,9 +81,10 @@ def benchmark_fingerprints(items: DataFrame) -> DataFrame:
     them (`around`, of which `before` come first) and the items they stand for.
 
     An item shorter than a window is a window as a whole, of `whole` words, and
-    its longest word is its fingerprint. Items without words or id have none.
+    its longest word is its fingerprint. Items without words have none; those
+    without an id count as benchmark text of no item.
     """
-    listed = items.where("item_id IS NOT NULL").select("item_id", words(F.col("text")).alias("w")).withColumn("n", F.size("w"))
+    listed = items.select("item_id", words(F.col("text")).alias("w")).withColumn("n", F.size("w"))
     long = listed.where(F.col("n") >= WINDOW).select("item_id", "w", F.explode(fingerprints(F.col("w"))).alias("f"))
     long = long.select("item_id", "w", *parts_of("f"))
     long = long.select("item_id", "hash", "position", context(F.col("w"), F.col("position") - REACH, SPAN).alias("around"), F.lit(REACH).alias("before"), F.lit(0).alias("whole"))
@@ -97,18 +102,19 @@ def parts_of(mark: str) -> tuple[Column, Column]:
 
 def shared_span(word_list: Column, position: Column) -> Column:
     """First and last word of the run that a text shares with a benchmark
-    fingerprint found at `position`, if it spans a whole window; else null."""
-    start = position - F.col("before")
+    fingerprint, if it spans a whole window; else null. The fingerprint was found at
+    `position` of a piece that starts at the text's word `offset`."""
+    start, offset = position - F.col("before"), F.col("offset")
 
     def run(same: Column) -> Column:
         # the fingerprint's words are REACH .. REACH + GROUP - 1 of the context
         left = F.coalesce(F.array_max(F.transform(F.sequence(F.lit(0), F.lit(REACH)), lambda i: F.when(~F.get(same, i), i))) + 1, F.lit(0))
         right = F.coalesce(F.array_min(F.transform(F.sequence(F.lit(REACH), F.lit(SPAN - 1)), lambda i: F.when(~F.get(same, i), i))) - 1, F.lit(SPAN - 1))
-        return F.when(right - left + 1 >= WINDOW, F.struct((start + left).alias("first"), (start + right).alias("last")))
+        return F.when(right - left + 1 >= WINDOW, F.struct((offset + start + left).alias("first"), (offset + start + right).alias("last")))
 
     extended = let(F.zip_with(context(word_list, start, SPAN), "around", lambda a, b: F.coalesce(a == b, F.lit(False))), run)
     whole = F.col("whole")
-    entire = F.when(context(word_list, start, whole) == F.col("around"), F.struct(start.alias("first"), (start + whole - 1).alias("last")))
+    entire = F.when(context(word_list, start, whole) == F.col("around"), F.struct((offset + start).alias("first"), (offset + start + whole - 1).alias("last")))
     return F.when(whole == 0, extended).otherwise(entire)
 
 
@@ -126,13 +132,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keys: list[str], least_
     held = prints.agg(F.sum(F.size("around") + F.size("items") + 4), F.coalesce(F.max("whole"), F.lit(0))).first()
     parts = max(1, math.ceil((held[0] or 0) / MAX_BROADCAST_NUMBERS))
     key = F.struct(*keys).alias("key")
-    listed = docs.select(F.monotonically_increasing_id().alias("row"), key, words(F.col("text")).alias("w")).withColumn("n_words", F.size("w"))
+    starts = lambda w: F.sequence(F.lit(0), F.greatest(F.size(w) - WINDOW, F.lit(0)), F.lit(PIECE - WINDOW + 1))
+    pieces = lambda w: F.transform(starts(w), lambda i: F.struct(F.size(w).alias("n_words"), i.alias("offset"), F.slice(w, i + 1, PIECE).alias("w")))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), key, "text")
+    listed = numbered.select("row", "key", F.inline(let(words(F.col("text")), pieces)))
     marks = fingerprints(F.col("w"))
     if held[1]:  # short items are found by single words
         marks = F.concat(marks, F.transform("w", lambda w, i: marked(F.hash(F.lower(w)), i)))
     # one more mark without a hash carries each row through the join
     marks = F.concat(marks, F.array(F.lit(None).cast("bigint")))
-    spread = listed.select("row", "key", "n_words", "w", F.explode(marks).alias("f")).select("row", "key", "n_words", "w", *parts_of("f"))
+    spread = listed.select("row", "key", "n_words", "w", "offset", F.explode(marks).alias("f")).select("row", "key", "n_words", "w", "offset", *parts_of("f"))
     found = None
     for part in range(parts):
         some = F.broadcast(prints.where(F.pmod("hash", F.lit(parts)) == part).withColumnRenamed("hash", "theirs"))

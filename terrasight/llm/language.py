@@ -124,6 +124,8 @@ class LanguageModel:
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Language of each text and how clearly it won: the share of phrases
         that it saves against the second best."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         folded = [self.symbols(fold(t)) if t else np.empty(0, np.int32) for t in texts]
         lettered = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
         owner = np.repeat(np.arange(len(texts)), [-(-len(f) // LANE) for f in folded])
@@ -168,11 +170,9 @@ def labelled_sample(docs: DataFrame, chars_per_language: int, rows_per_language:
 
 def train(docs: DataFrame, chars_per_language: int = 20_000, rows_per_language: int = 100) -> LanguageModel:
     """Build the automata from a bounded sample of labelled rows; an automaton
-    has at most two states per sampled character."""
-    sample = labelled_sample(docs, chars_per_language, rows_per_language)
-    if not sample:
-        raise ValueError("no labelled text to learn from")
-    return LanguageModel(sample)
+    has at most two states per sampled character. Without labelled text the model
+    knows no language, and every text is `und`."""
+    return LanguageModel(labelled_sample(docs, chars_per_language, rows_per_language))
 
 
 def predict(text: Column | str, model: LanguageModel, spark: SparkSession) -> Column:
