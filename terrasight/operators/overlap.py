@@ -9,6 +9,8 @@ edges, holes and parts included.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,8 @@ from terrasight.operators import geometry as G
 #: Width in degrees of the smallest cells; each level doubles it.
 FINEST = 2.0**-12
 #: Pairs of edges that are measured at once, which takes about 60 MB.
-PAIRS_AT_ONCE = 1_000_000
+PAIRS_AT_ONCE = 500_000
+EDGE_BYTES = 5 * 8
 #: Polygons that share less of the smaller one only touch: coordinates are rounded.
 LEAST_SHARE = 5e-7
 BOX = ("min_lon", "min_lat", "max_lon", "max_lat")
@@ -56,73 +59,105 @@ def boxes_meeting(boxes: DataFrame) -> DataFrame:
     return met.select(F.when(first, F.col("p.row")).otherwise(F.col("h.row")).alias("a"), F.when(first, F.col("h.row")).otherwise(F.col("p.row")).alias("b"))
 
 
-def signed_edges(x: np.ndarray, y: np.ndarray, rings: np.ndarray, shells: np.ndarray) -> np.ndarray:
-    """Edges (west x, its y, east x, its y, sign) of a polygon, such that the signs
-    of all edges above a point add up to 1 inside it and to 0 outside. `rings` has
-    the vertices of each ring, `shells` whether it is an outer one."""
-    found, end = [], 0
-    for size, shell in zip(rings, shells, strict=True):
-        start, end = end, end + size
-        ax, ay, bx, by = x[start : end - 1], y[start : end - 1], x[start + 1 : end], y[start + 1 : end]
-        turn = np.sign(np.sum((ax - x[start]) * (by - y[start]) - (bx - x[start]) * (ay - y[start])))
-        sign = np.sign(ax - bx) * turn * (1 if shell else -1)
-        east = ax < bx
-        found.append(np.stack([np.where(east, ax, bx), np.where(east, ay, by), np.where(east, bx, ax), np.where(east, by, ay), sign]))
-    edges = np.concatenate(found, axis=1) if found else np.empty((5, 0))
-    return edges[:, edges[4] != 0]
-
-
-def edges_area(edges: np.ndarray, base: float) -> float:
-    return float(np.sum(edges[4] * (edges[2] - edges[0]) * ((edges[1] + edges[3]) / 2 - base)))
-
-
-def shared_area(a: np.ndarray, b: np.ndarray, base: float) -> float:
-    """Area that two polygons, given as signed edges above `base`, have in common."""
-    if not a.shape[1] or not b.shape[1]:
-        return 0.0
-    west, east = max(a[0].min(), b[0].min()), min(a[2].max(), b[2].max())
-    a, b = (e[:, (e[0] < east) & (e[2] > west)] for e in (a, b))
-    total, step = 0.0, max(1, PAIRS_AT_ONCE // max(1, b.shape[1]))
-    for start in range(0, a.shape[1], step):
-        part = a[:, start : start + step]
-        i, j = np.nonzero((part[0][:, None] < b[2]) & (part[2][:, None] > b[0]))
-        e, f = part[:, i], b[:, j]
+def signed_edges(x: np.ndarray, y: np.ndarray, rings: np.ndarray, shells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges (west x, its y, east x, its y, sign) of polygons and the ring of each,
+    such that the signs of all edges above a point add up to 1 inside a polygon and
+    to 0 outside. `rings` has the vertices of each ring, `shells` whether it is an
+    outer one."""
+    first = np.cumsum(rings) - rings
+    begins = np.ones(len(x), bool)
+    begins[first + rings - 1] = False  # a ring ends where it began
+    i = np.flatnonzero(begins)
+    ring = np.repeat(np.arange(len(rings)), rings)[i]
+    ax, ay, bx, by = x[i], y[i], x[i + 1], y[i + 1]
+    ox, oy = x[first][ring], y[first][ring]
+    turn = np.sign(np.bincount(ring, (ax - ox) * (by - oy) - (bx - ox) * (ay - oy), len(rings)))
+    sign = np.sign(ax - bx) * (turn * np.where(shells, 1, -1))[ring]
+    east = ax < bx
+    edges = np.stack([np.where(east, ax, bx), np.where(east, ay, by), np.where(east, bx, ax), np.where(east, by, ay), sign])
+    return edges[:, sign != 0], ring[sign != 0]
+
+
+def shared_areas(one: Sequence[bytes], other: Sequence[bytes]) -> np.ndarray:
+    """Area that each polygon of `one` has in common with the polygon at the same
+    place of `other`. Polygons are given as packed signed edges. All pairs are
+    measured together, as most have few edges."""
+    total = np.zeros(len(one))
+    some = np.array([i for i, (p, q) in enumerate(zip(one, other, strict=True)) if p and q], np.int64)
+    if not len(some):
+        return total
+    sides = []
+    for packed in (one, other):
+        edges = np.frombuffer(b"".join([packed[i] for i in some])).reshape(-1, 5).T
+        size = np.array([len(packed[i]) // EDGE_BYTES for i in some])
+        sides.append((edges, np.repeat(np.arange(len(some)), size), np.cumsum(size) - size))
+    west = np.maximum(*[np.minimum.reduceat(edges[0], first) for edges, _, first in sides])
+    east = np.minimum(*[np.maximum.reduceat(edges[2], first) for edges, _, first in sides])
+    base = sides[0][0][1][sides[0][2]]
+    # only edges above or below the other polygon matter
+    near = [(edges[0] < east[pair]) & (edges[2] > west[pair]) for edges, pair, _ in sides]
+    (a, pair), (b, pair_b) = ((edges[:, k], pair[k]) for (edges, pair, _), k in zip(sides, near, strict=True))
+    size = np.bincount(pair_b, minlength=len(some))
+    against, first = size[pair], (np.cumsum(size) - size)[pair]  # edges of b that each edge of a meets
+    ends, start = np.cumsum(against), 0
+    while start < len(pair):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - against[start] + PAIRS_AT_ONCE, "right")))
+        n = against[start:stop]
+        i = np.repeat(np.arange(start, stop), n)
+        j = np.arange(len(i)) - np.repeat(np.cumsum(n) - n - first[start:stop], n)
+        start = stop
+        both = (a[0][i] < b[2][j]) & (a[2][i] > b[0][j])
+        i, j = i[both], j[both]
+        at, e, f = pair[i], a[:, i], b[:, j]
         left, right = np.maximum(e[0], f[0]), np.minimum(e[2], f[2])
-        height = lambda g, at: g[1] + (g[3] - g[1]) * ((at - g[0]) / (g[2] - g[0])) - base
+        height = lambda g, x: g[1] + (g[3] - g[1]) * ((x - g[0]) / (g[2] - g[0])) - base[at]
         el, er = height(e, left), height(e, right)
         dl, dr = height(f, left) - el, height(f, right) - er
         low, high = np.minimum(dl, dr), np.maximum(dl, dr)
         # mean of the part of the gap that lies below zero, where f is the lower edge
         crossing = (low < 0) & (high > 0)
         below = np.where(crossing, -(low**2) / (2 * np.where(crossing, high - low, 1.0)), np.minimum(low + high, 0) / 2)
-        total += float(np.sum(e[4] * f[4] * (right - left) * ((el + er) / 2 + below)))
+        total[some] += np.bincount(at, e[4] * f[4] * (right - left) * ((el + er) / 2 + below), len(some))
     return total
 
 
+def with_edges(polygons: DataFrame) -> DataFrame:
+    """(row, edges, area) of `polygons` (row, _parts), the signed edges packed."""
+    vertices = G.all_vertices(F.col("_parts"))
+
+    @F.pandas_udf("edges binary, area double")
+    def edges_of(x: pd.Series, y: pd.Series, rings: pd.Series, shells: pd.Series) -> pd.DataFrame:
+        if x.empty:
+            return pd.DataFrame({"edges": [], "area": []})
+        edges, ring = signed_edges(*[np.concatenate(c.to_list()) for c in (x, y, rings, shells)])
+        row = np.repeat(np.arange(len(x)), [len(r) for r in rings])[ring]
+        base = np.array([v[0] for v in y])[row]
+        area = np.bincount(row, edges[4] * (edges[2] - edges[0]) * ((edges[1] + edges[3]) / 2 - base), len(x))
+        packed, ends = edges.T.tobytes(), np.cumsum(np.bincount(row, minlength=len(x))) * EDGE_BYTES
+        return pd.DataFrame({"edges": [packed[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)], "area": area})
+
+    found = edges_of(
+        F.transform(vertices, lambda v: v["x"]), F.transform(vertices, lambda v: v["y"]),
+        F.transform(F.flatten("_parts"), lambda ring: F.size(ring)),
+        F.flatten(F.transform("_parts", lambda part: F.transform(part, lambda ring, i: i == 0))),
+    )
+    return polygons.select("row", found.alias("e")).select("row", "e.*")
+
+
 def with_shared_area(pairs: DataFrame, polygons: DataFrame) -> DataFrame:
     """`pairs` (a, b) of rows of `polygons` (row, _parts) with the areas of both and
     the area that they share."""
-    vertices = G.all_vertices(F.col("_parts"))
-    shape = F.struct(
-        F.transform(vertices, lambda v: v["x"]).alias("x"), F.transform(vertices, lambda v: v["y"]).alias("y"),
-        F.transform(F.flatten("_parts"), lambda ring: F.size(ring)).alias("rings"),
-        F.flatten(F.transform("_parts", lambda part: F.transform(part, lambda ring, i: i == 0))).alias("shells"),
-    )
-    shapes = polygons.select("row", shape.alias("shape"))
-
-    @F.pandas_udf("area_a double, area_b double, shared double")
-    def measure(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for p, q in zip(one.itertuples(index=False), other.itertuples(index=False), strict=True):
-            base = min(p.y.min(), q.y.min())
-            a, b = signed_edges(*p), signed_edges(*q)
-            rows.append((edges_area(a, base), edges_area(b, base), shared_area(a, b, base)))
-        return pd.DataFrame(rows, columns=["area_a", "area_b", "shared"])
-
-    mine = shapes.toDF("a", "shape_a")
-    theirs = shapes.toDF("b", "shape_b")
-    measured = pairs.join(mine, "a").join(theirs, "b").select("a", "b", measure("shape_a", "shape_b").alias("m"))
-    return measured.select("a", "b", "m.*")
+
+    @F.pandas_udf("double")
+    def measure(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series(shared_areas(one.to_list(), other.to_list()))
+
+    # each polygon's edges are found once, however many others it meets
+    shapes = with_edges(polygons).checkpoint()
+    mine = shapes.toDF("a", "edges_a", "area_a")
+    theirs = shapes.toDF("b", "edges_b", "area_b")
+    measured = pairs.join(mine, "a").join(theirs, "b")
+    return measured.select("a", "b", "area_a", "area_b", measure("edges_a", "edges_b").alias("shared"))
 
 
 def overlapping(polygons: DataFrame) -> DataFrame:

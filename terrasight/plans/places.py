@@ -13,6 +13,7 @@ from terrasight.operators.coverage import cell_coverage
 from terrasight.operators.nearest import nearest
 from terrasight.operators.overlap import overlapping
 from terrasight.operators.regions import region_from_wkt
+from terrasight.operators.spread import spread
 from terrasight.plans.air_quality import station_status
 from terrasight.plans.landuse import build_land_use_map, cell_area_km2, classify_raster
 from terrasight.plans.raster import build_feature_raster, cell_size, cell_sizes
@@ -20,6 +21,8 @@ from terrasight.sources import storage
 from terrasight.sources.tables import land_classes, map_features
 
 URBAN = 2
+#: Parsing so many polygons takes a few seconds.
+POLYGONS_A_TASK = 5_000
 
 # A made-up district north of Bangkok with a hole in it.
 DISTRICT = (
@@ -104,7 +107,8 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of tagged polygons of different classes that lie on the same ground,
     with the part of each that is shared. As labels they would contradict each other."""
     storage.checkpoint_dir(spark)
-    tagged = L.with_tags(map_features(spark, data_dir).distinct()).withColumn("class_id", L.class_rule()).where("class_id IS NOT NULL")
+    features = spread(map_features(spark, data_dir), "geometry", rows_a_task=POLYGONS_A_TASK).distinct()
+    tagged = L.with_tags(features).withColumn("class_id", L.class_rule()).where("class_id IS NOT NULL")
     polygons = L.polygon_features(tagged).select(
         F.monotonically_increasing_id().alias("row"), L.feature_id().alias("feature_id"), "class_id", "_parts", "_min_lon", "_min_lat", "_max_lon", "_max_lat"
     ).checkpoint()

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from terrasight.operators import labels as L
+from terrasight.operators import overlap
 from terrasight.operators.grid_nearest import nearest_class
 from terrasight.operators.overlap import overlapping
 from terrasight.operators.stations import station_numbers
@@ -65,6 +66,15 @@ def test_slanted_and_touching_polygons(spark):
     assert found.keys() == {(0, 2), (1, 2)} and np.allclose(list(found.values()), 0.5)
 
 
+def test_polygons_are_measured_together_in_bounded_steps(monkeypatch):
+    square = lambda x, w: overlap.signed_edges(np.array([x, x + w, x + w, x, x]), np.array([0.0, 0, w, w, 0]), np.array([5]), np.array([True]))[0].T.tobytes()
+    one, other = [square(x, 2.0) for x in range(40)] + [b""], [square(x + x % 4 / 2, 2.0) for x in range(40)] + [square(0, 1.0)]
+    wanted = [(2 - x % 4 / 2) * 2 for x in range(40)] + [0]
+    for most in (1, 7, 10_000):
+        monkeypatch.setattr(overlap, "PAIRS_AT_ONCE", most)
+        assert np.allclose(overlap.shared_areas(one, other), wanted)
+
+
 def test_nearest_cells_equal_all_pairs(spark):
     r = random.Random(4)
     grid = {(x, y) for x in range(-20, 60) for y in range(30)}
