@@ -15,7 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrasight.operators.spread import spread
+
 _SALT_BUCKETS = 64
+#: Parts of a group that are ranked apart, and rows that a task ranks: about 100 MB.
+_PARTS = 16
+_ROWS_A_TASK = 200_000
 
 
 def _limit_threshold(df: DataFrame) -> int:
@@ -48,5 +53,13 @@ def top_n_per_group(
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each group of `keys` under `order`."""
-    return top_n_per_group(df, keys, order, 1, rank_col="__rn").drop("__rn")
+    """The first row of each group of `keys` under `order`.
+
+    Groups are dealt to tasks in parts, by a hash of their rows, so that no task
+    sorts more than its share of the table, not even for a crowded group. The first
+    rows of the parts are then ranked against each other.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(_PARTS)).alias("__part")
+    dealt = spread(df.select("*", part), *keys, "__part", rows_a_task=_ROWS_A_TASK)
+    firsts = top_n_per_group(dealt, [*keys, "__part"], order, 1, rank_col="__rn").drop("__rn", "__part")
+    return top_n_per_group(firsts, keys, order, 1, rank_col="__rn").drop("__rn")
