@@ -188,11 +188,23 @@ def fit(labelled: DataFrame, most_rows: int = MOST_ROWS) -> ToxicityModel:
     return ToxicityModel(lexicon, trees, scale, share)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
+    """(text, label) of the rows that `fit` takes of `docs` (doc_id, text) and
+    `labels` (doc_id, label). They are chosen by hashes, so only the chosen texts
+    leave the task that reads them."""
+    key = lambda label: F.xxhash64(F.coalesce("text", F.lit("")), F.lit(label))
+    hashed = docs.select("doc_id", F.array(key(0), key(1)).alias("keys"))
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
+    keyed = hashed.join(known, "doc_id").select("doc_id", "label", F.get("keys", F.col("label")).alias("key"))
+    chosen = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "label")).alias("row")).orderBy("key").limit(most_rows)
+    return docs.join(F.broadcast(chosen.select("row.*")), "doc_id").select("text", "label")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, from what the labels of two thirds of them teach."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = fit(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit(labelled_texts(docs.where(~held_out), labels))
     scored = model.scored(docs)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

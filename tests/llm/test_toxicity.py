@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from terrasight.llm.toxicity import INSULTS, Lexicon, document_toxicity, fit, text_features
+from terrasight.llm.toxicity import INSULTS, Lexicon, document_toxicity, fit, labelled_texts, text_features
 
 
 def test_features_of_made_up_texts():
@@ -36,3 +36,14 @@ def test_odd_rows_and_missing_labels(spark):
     extra = docs.withColumns({"features": F.lit(1), "margin": F.lit(2)})
     rows = {r["doc_id"]: r for r in fit(mixed).scored(extra).collect()}
     assert rows[3]["score"] > rows[2]["score"] and rows[3]["margin"] == 2
+
+
+def test_only_chosen_texts_are_taken(spark):
+    docs = spark.createDataFrame([(i, f"made-up text {i % 40}" if i % 9 else None) for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, (None, 0, 1, 2)[i % 4]) for i in range(200)], "doc_id long, label int")
+    key = F.xxhash64(F.coalesce("text", F.lit("")), "label")
+    known = docs.join(labels, "doc_id").where("label in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), "label", key.alias("key")).distinct()
+    for most in (7, 1_000):
+        wanted = [tuple(r) for r in known.orderBy("key").limit(most).select("text", "label").collect()]
+        found = [(r["text"] or "", r["label"]) for r in labelled_texts(docs, labels, most).collect()]
+        assert sorted(found) == sorted(wanted)
