@@ -43,8 +43,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each remaining document, the text decoded from them, and
     whether that is the document's own text. Null counts as the empty text."""
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("source_text"), sentencepiece_codec.encode("text").alias("ids"))
-    decoded = encoded.withColumn("text", sentencepiece_codec.decode("ids"))
+    coded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("source_text"), sentencepiece_codec.encode_and_decode("text").alias("coded"))
+    decoded = coded.select("doc_id", "source_text", "coded.*")
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "text", (F.col("text") == F.col("source_text")).alias("intact"))
 
 

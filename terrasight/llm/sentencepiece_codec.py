@@ -250,6 +250,22 @@ def decode(ids: Column, model_path: str | None = None) -> Column:
     return texts(ids)
 
 
+def encode_and_decode(text: Column, model_path: str | None = None) -> Column:
+    """Struct of the `ids` of each text and the `text` decoded from them, as `encode`
+    and `decode` give them. One Python worker does both, with one copy of the
+    vocabulary in its memory."""
+    model = _model(model_path)
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(model)
+        for batch in texts:
+            ids = [codec.encode(t or "") for t in batch]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series([codec.decode(i) for i in ids], dtype=object)})
+
+    return both(text)
+
+
 def round_trip_digests(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Per row of `docs` (doc_id, text): the number of ids of its text, and
     SHA-256 digests of the ids and of the text decoded from them.

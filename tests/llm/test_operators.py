@@ -280,3 +280,12 @@ def test_line_stage_drops_emptied_documents_and_keeps_columns(spark):
     kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [(1, passage, 7), (3, "own line", 9)]
+
+
+def test_one_python_step_encodes_and_decodes(spark):
+    docs = spark.createDataFrame([("Zwei  Wörter",), (" ☃ x",), ("",), (None,)], "text string")
+    ids = sentencepiece_codec.encode("text")
+    apart = [(r["ids"], r["text"]) for r in docs.select(ids.alias("ids")).withColumn("text", sentencepiece_codec.decode("ids")).collect()]
+    together = docs.select(sentencepiece_codec.encode_and_decode("text").alias("c")).select("c.*")
+    assert [(r["ids"], r["text"]) for r in together.collect()] == apart
+    assert together._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
